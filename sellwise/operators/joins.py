@@ -128,3 +128,29 @@ def with_promotions(
         raise ValueError(f"unsupported join type {how!r}")
     promo_cols = [c for c in promos.columns if c not in keys]
     return volume.join(promos.select(*keys, *promo_cols), list(keys), how)
+
+
+def join_counts(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str
+) -> DataFrame:
+    """Row counts of the inner and left equi-joins of ``left`` and ``right``
+    on ``keys``, without building either join.
+
+    Both sides are first reduced to one row per key with its multiplicity
+    (combined map-side), so the join that follows is between two small key
+    tables: inner rows are the sum over keys of the product of the two
+    multiplicities, left rows add one for each unmatched left row. Null keys
+    never match. Returns one row with ``{prefix}_inner`` and ``{prefix}_left``.
+    """
+    lk = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("__l"))
+    not_null = F.lit(True)
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    rk = right.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("__r"))
+    joined = lk.join(rk, list(keys), "left")
+    return joined.agg(
+        F.coalesce(F.sum(F.col("__l") * F.col("__r")), F.lit(0)).cast("long").alias(f"{prefix}_inner"),
+        F.coalesce(F.sum(F.col("__l") * F.coalesce(F.col("__r"), F.lit(1))), F.lit(0))
+        .cast("long")
+        .alias(f"{prefix}_left"),
+    )

@@ -16,7 +16,7 @@ def num(col: str) -> str:
 def valid_week(col: str, max_week: int = 53) -> str:
     """SQL predicate: six ASCII digits with a week in 01..max_week."""
     return (
-        f"(regexp_matches({col}, '^[0-9]{{6}}$') AND CAST(substr({col}, 5, 2) AS INTEGER) "
+        f"(regexp_matches({col}, '^[0-9]{{6}}$') AND TRY_CAST(substr({col}, 5, 2) AS INTEGER) "
         f"BETWEEN 1 AND {max_week})"
     )
 
