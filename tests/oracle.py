@@ -3,11 +3,11 @@ the same Parquet tables."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
 import duckdb
-import pandas as pd
 from pyspark.sql import DataFrame
 
 TABLES = (
@@ -16,67 +16,65 @@ TABLES = (
 )
 
 
-def run_sql(sql: str, base: str) -> pd.DataFrame:
+def run_sql(sql: str, base: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows of ``sql`` over the tables under ``base``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(base, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
 
 
-def _norm(v):
+def norm(v, digits: int = 6):
+    """A comparable, hashable form of one value: nulls, NaN, numbers rounded
+    to ``digits`` significant places, timestamps as UTC microseconds."""
     if v is None:
-        return ("0null",)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("1nan",)
-        return ("2num", round(v, 6))
+        return ("null",)
+    if isinstance(v, bool):
+        return ("bool", v)
+    if isinstance(v, (int, float)):
+        f = float(v)
+        if math.isnan(f):
+            return ("nan",)
+        if f == 0 or math.isinf(f):
+            return ("num", f)
+        return ("num", float(f"{f:.{digits}g}"))
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return ("ts", v.isoformat())
     if isinstance(v, (list, tuple)):
-        return ("3seq", tuple(_norm(x) for x in v))
-    if hasattr(v, "tolist"):
-        return _norm(v.tolist())
-    if isinstance(v, pd.Timestamp):
-        return ("4ts", v.value // 1000)
-    if isinstance(v, int):
-        return ("2num", round(float(v), 6))
-    return ("5obj", str(v))
+        return ("seq", tuple(norm(x, digits) for x in v))
+    if hasattr(v, "toArray"):
+        return norm(list(v.toArray()), digits)
+    return ("str", str(v))
 
 
-def rows_of_spark(df: DataFrame) -> list[tuple]:
-    out = []
-    for r in df.collect():
-        vals = []
-        for v in r:
-            if hasattr(v, "timestamp") and not isinstance(v, (int, float)):
-                v = pd.Timestamp(v).tz_localize(None) if getattr(v, "tzinfo", None) is None else pd.Timestamp(v).tz_convert(None)
-            vals.append(_norm(v))
-        out.append(tuple(vals))
-    return out
+def _close(a, b, rel: float) -> bool:
+    if a == b:
+        return True
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
+        if a and a[0] == "num" and b[0] == "num":
+            return math.isclose(a[1], b[1], rel_tol=rel, abs_tol=1e-12)
+        return all(_close(x, y, rel) for x, y in zip(a, b))
+    return False
 
 
-def rows_of_pandas(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in pdf.itertuples(index=False):
-        vals = []
-        for v in rec:
-            if v is pd.NaT:
-                v = None
-            elif isinstance(v, pd.Timestamp):
-                v = v.tz_convert(None) if v.tzinfo is not None else v
-            elif v is not None and not isinstance(v, (list, tuple, str)) and not hasattr(v, "tolist") and pd.isna(v):
-                v = None
-            vals.append(_norm(v))
-        out.append(tuple(vals))
-    return out
-
-
-def assert_same_rows(df: DataFrame, sql: str, base: str, rel: float = 1e-9) -> None:
-    expected = run_sql(sql, base)
-    assert list(df.columns) == list(expected.columns), (df.columns, list(expected.columns))
-    got = sorted(rows_of_spark(df), key=repr)
-    want = sorted(rows_of_pandas(expected), key=repr)
+def assert_same_rows(df: DataFrame, sql: str, base: str, ordered: bool = False, rel: float = 1e-9) -> None:
+    """``df`` and ``sql`` give the same columns and the same rows (as a
+    multiset, or in order with ``ordered``), numbers within ``rel``."""
+    names, rows = run_sql(sql, base)
+    assert list(df.columns) == names, (df.columns, names)
+    got = [tuple(norm(v, 17) for v in r) for r in df.collect()]
+    want = [tuple(norm(v, 17) for v in r) for r in rows]
+    if not ordered:
+        def key(r):
+            return repr(tuple(norm(x[1], 4) if x[0] == "num" else x for x in r))
+        got, want = sorted(got, key=key), sorted(want, key=key)
     assert len(got) == len(want), (len(got), len(want))
-    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatches = [(g, w) for g, w in zip(got, want) if not _close(g, w, rel)]
     assert not mismatches, mismatches[:5]
