@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sellwise.functions import is_valid_yearweek, parse_number, week_part, year_part
+from sellwise.functions import is_number_text, is_valid_yearweek, parse_number, week_part, year_part
 
 # Production ceiling for one week's volume of one series.
 PRODUCTION_CEILING = 700_000
@@ -97,8 +97,9 @@ def cap(
     With ``output`` the capped number is appended under that name and the
     source column is left as it is; without, ``col`` is replaced.
     """
-    value = capped(parse_number(col), upper)
-    return df.withColumn(output or col, value)
+    target = output or col
+    parsed = df.withColumn(target, parse_number(col))
+    return parsed.withColumn(target, capped(F.col(target), upper))
 
 
 def within_cap(
@@ -124,32 +125,35 @@ def refine_sales(
     upper: float = PRODUCTION_CEILING,
     skip_week: int = 53,
     col: str = "qty",
+    drop_unparsed: bool = False,
 ) -> DataFrame:
     """Prepare sell-out for seasonal statistics.
 
     Keeps rows whose year-week is six ASCII digits with a week below
-    ``skip_week`` (so week 53 and malformed keys drop), parses ``col`` and
-    clamps it to ``lower..upper``.
+    ``skip_week`` (so week 53 and malformed keys drop), parses ``col`` once
+    and clamps it to ``lower..upper``. ``drop_unparsed`` also drops rows
+    whose quantity is not a number, tested on the text before parsing.
     """
-    return df.where(is_valid_yearweek("yearweek", max_week=skip_week - 1)).select(
-        "regionid",
-        "product",
-        "yearweek",
-        clamp(parse_number(col), lower, upper).alias(col),
-    )
+    keep = is_valid_yearweek("yearweek", max_week=skip_week - 1)
+    if drop_unparsed:
+        keep = keep & is_number_text(col)
+    parsed = df.where(keep).select("regionid", "product", "yearweek", parse_number(col).alias(col))
+    return parsed.withColumn(col, clamp(F.col(col), lower, upper))
 
 
 def reset_discount(df: DataFrame) -> DataFrame:
     """Parse price and discount; ``new_discount`` is 0 where the discount
     exceeds the price, else the discount (also when the price is null)."""
-    price, discount = parse_number("price"), parse_number("discount")
-    return df.select(
+    parsed = df.select(
         "regionid",
         "productgroup",
         "yearweek",
-        price.alias("price"),
-        discount.alias("discount"),
-        F.when(discount > price, F.lit(0.0)).otherwise(discount).alias("new_discount"),
+        parse_number("price").alias("price"),
+        parse_number("discount").alias("discount"),
+    )
+    price, discount = F.col("price"), F.col("discount")
+    return parsed.withColumn(
+        "new_discount", F.when(discount > price, F.lit(0.0)).otherwise(discount)
     )
 
 
@@ -209,14 +213,14 @@ def with_week(df: DataFrame) -> DataFrame:
 def keyed_sales(df: DataFrame, above: float = 1000) -> DataFrame:
     """Rows with a parsed quantity strictly above ``above``, with a combined
     region-product key (no separator)."""
-    qty = parse_number("qty")
-    return df.where(qty > above).select(
+    parsed = df.select(
         F.concat("regionid", "product").alias("key"),
         "regionid",
         "product",
         "yearweek",
-        qty.alias("qty"),
+        parse_number("qty").alias("qty"),
     )
+    return parsed.where(F.col("qty") > above)
 
 
 def scope_sales(
