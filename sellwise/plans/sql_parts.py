@@ -22,5 +22,8 @@ def valid_week(col: str, max_week: int = 53) -> str:
 
 
 def round_half_up(expr: str, digits: int) -> str:
-    """SQL rounding half away from zero on the shortest decimal form."""
-    return f"CAST(round(CAST({expr} AS DECIMAL(38, 12)), {digits}) AS DOUBLE)"
+    """SQL rounding half away from zero on the shortest decimal form of the
+    double (its text), so 33923.505 rounds up like the decimal it shows."""
+    return (
+        f"CAST(round(CAST(CAST(CAST({expr} AS DOUBLE) AS VARCHAR) AS DECIMAL(38, 12)), {digits}) AS DOUBLE)"
+    )
