@@ -141,8 +141,11 @@ def region_weekly_totals(spark: SparkSession, base: str) -> DataFrame:
     Totals are aggregated first (one row per region and week), and only then
     joined to the master's names, which are reduced to one name per region.
     """
-    totals = current_sellout(spark, base).groupBy("regionid", "yearweek").agg(
-        F.sum("qty").alias("qty"), F.count_distinct("accountid").alias("accounts")
+    per_account = current_sellout(spark, base).groupBy("regionid", "yearweek", "accountid").agg(
+        F.sum("qty").alias("qty")
+    )
+    totals = per_account.groupBy("regionid", "yearweek").agg(
+        F.sum("qty").alias("qty"), F.count(F.lit(1)).alias("accounts")
     )
     names = read_table(spark, base, "region_master").groupBy("regionid").agg(
         F.min("regionname").alias("regionname")

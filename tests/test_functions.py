@@ -100,3 +100,17 @@ def test_rounding_rules(spark):
     assert [r[0] for r in rows] == [1.01, -2.5, 2.5, 100.5, 0.13]
     assert [r[1] for r in rows] == [1.0, -2.0, 3.0, 101.0, 0.0]
     assert all(not math.isnan(r[0]) for r in rows)
+
+
+def test_run_sql_binds_frames_and_parameters(spark):
+    from sellwise.operators.sql import run_sql
+
+    sales = spark.createDataFrame([("A01", "P", "1500"), ("A02", "P", "900")], "regionid string, product string, qty string")
+    out = run_sql(
+        spark,
+        "SELECT concat(regionid, product) AS key FROM (SELECT * FROM {s} WHERE 1 = 1) t "
+        "WHERE try_cast(qty AS double) > :above",
+        args={"above": 1000},
+        s=sales,
+    )
+    assert [r.key for r in out.collect()] == ["A01P"]
