@@ -175,3 +175,23 @@ def test_forecast_stage_reads_input_values(spark):
     assert got[2] == (None, None)
     assert got[4] == (0.0, 0.0)
     assert got[3][0] != got[3][0] and got[3][1] != got[3][1]
+
+
+def test_vendor_urls_and_options():
+    assert jdbc.oracle_url("db", "ORCL") == "jdbc:oracle:thin:@db:1521/ORCL"
+    assert jdbc.postgres_url("db", "sales") == "jdbc:postgresql://db:5432/sales"
+    assert jdbc.sqlserver_url("db", "sales") == "jdbc:sqlserver://db:1433;databaseName=sales"
+    assert jdbc.mysql_url("db", "sales", 3307) == "jdbc:mysql://db:3307/sales"
+    conn = jdbc.Connection.for_url(jdbc.postgres_url("db", "sales"), user="u", password="p")
+    assert conn.options() == {
+        "url": "jdbc:postgresql://db:5432/sales",
+        "driver": "org.postgresql.Driver",
+        "user": "u",
+        "password": "p",
+    }
+    assert not conn.text_doubles
+    assert jdbc.Connection.for_url(jdbc.derby_memory_url("x")).text_doubles
+    for bad in ("a b", "t;", "1t", "a.b.c", ""):
+        with pytest.raises(ValueError):
+            jdbc.check_identifier(bad)
+    assert jdbc.check_identifier("sales.forecast_copy") == "sales.forecast_copy"
