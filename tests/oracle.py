@@ -72,8 +72,11 @@ def assert_same_rows(df: DataFrame, sql: str, base: str, ordered: bool = False,
     got = [tuple(norm(v, 17) for v in r) for r in df.collect()]
     want = [tuple(norm(v, 17) for v in r) for r in rows]
     if not ordered:
+        # Sort on values rounded to 4 significant digits, then on the values
+        # themselves, so rows that differ only by float noise line up.
         def key(r):
-            return repr(tuple(norm(x[1], 4) if x[0] == "num" else x for x in r))
+            coarse = tuple(norm(x[1], 4) if x[0] == "num" else x for x in r)
+            return (repr(coarse), repr(r))
         got, want = sorted(got, key=key), sorted(want, key=key)
     assert len(got) == len(want), (len(got), len(want))
     mismatches = [(g, w) for g, w in zip(got, want) if not _close(g, w, rel)]
