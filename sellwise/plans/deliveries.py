@@ -135,6 +135,21 @@ def delivery_lag_profile(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def late_delivery_share(spark: SparkSession, base: str, late_days: float = 7.0) -> DataFrame:
+    """Per region: valid deliveries, those loaded more than ``late_days``
+    after their week ended, and the late share, to rank regions by how late
+    their data arrives."""
+    valid = validation.valid_deliveries(read_table(spark, base, "sellout"))
+    lag = (F.unix_micros("loaded_at") - iso_week_end_seconds("yearweek") * F.lit(1_000_000)) / F.lit(
+        86_400_000_000.0
+    )
+    counts = valid.groupBy("regionid").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count(F.when(lag > late_days, F.lit(1))).alias("late_deliveries"),
+    )
+    return counts.withColumn("late_share", F.col("late_deliveries") / F.col("deliveries"))
+
+
 def region_weekly_totals(spark: SparkSession, base: str) -> DataFrame:
     """Current weekly totals per listed region, with the region's name.
 
@@ -192,6 +207,20 @@ SELECT yearweek, count(*) AS rows, count(*) FILTER (WHERE lag_days > 7) AS late_
 FROM r GROUP BY yearweek
 """
 
+LATE_DELIVERY_SHARE_SQL = f"""
+SELECT regionid, count(*) AS deliveries,
+       count(*) FILTER (WHERE (epoch_us(loaded_at) - epoch_us(
+            (make_date(CAST(substr(yearweek, 1, 4) AS INTEGER), 1, 4)
+             - CAST(isodow(make_date(CAST(substr(yearweek, 1, 4) AS INTEGER), 1, 4)) - 1 AS INTEGER)
+             + 7 * CAST(substr(yearweek, 5, 2) AS INTEGER))::TIMESTAMP)) / 86400000000.0 > 7) AS late_deliveries,
+       CAST(count(*) FILTER (WHERE (epoch_us(loaded_at) - epoch_us(
+            (make_date(CAST(substr(yearweek, 1, 4) AS INTEGER), 1, 4)
+             - CAST(isodow(make_date(CAST(substr(yearweek, 1, 4) AS INTEGER), 1, 4)) - 1 AS INTEGER)
+             + 7 * CAST(substr(yearweek, 5, 2) AS INTEGER))::TIMESTAMP)) / 86400000000.0 > 7) AS DOUBLE)
+         / count(*) AS late_share
+FROM ({_VALID}) GROUP BY regionid
+"""
+
 REGION_WEEKLY_TOTALS_SQL = f"""
 WITH cur AS ({SELLOUT_UPSERT_SQL}),
 names AS (SELECT regionid, min(regionname) AS regionname FROM region_master GROUP BY regionid)
