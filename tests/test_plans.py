@@ -54,3 +54,8 @@ def test_filters_and_columns_reach_the_scan(spark, small):
     assert "PushedFilters: [IsNotNull(productgroup), EqualTo(productgroup,ST0002)]" in plan
     plan = _plan(volume.select_columns(spark, small))
     assert "ReadSchema: struct<regionid:string,productgroup:string,yearweek:string>" in plan
+
+
+def test_pivot_is_one_aggregation(spark, small):
+    plan = _plan(promotions.measure_pivot(spark, small))
+    assert plan.count("Exchange") == 1 and "pivotfirst" not in plan.lower()
