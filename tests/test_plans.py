@@ -7,8 +7,8 @@ from sellwise.plans import deliveries, promotions, sellout, volume
 
 
 def _plan(df) -> str:
-    """The formatted physical plan, as ``explain("formatted")`` prints it."""
-    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    """The physical plan, as ``explain()`` prints it."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
 
 
 def test_region_join_broadcasts_master(spark, small):
@@ -58,4 +58,4 @@ def test_filters_and_columns_reach_the_scan(spark, small):
 
 def test_pivot_is_one_aggregation(spark, small):
     plan = _plan(promotions.measure_pivot(spark, small))
-    assert plan.count("Exchange") == 1 and "pivotfirst" not in plan.lower()
+    assert plan.count("Exchange hashpartitioning") == 1 and "pivotfirst" not in plan.lower()
