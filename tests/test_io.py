@@ -195,3 +195,11 @@ def test_vendor_urls_and_options():
         with pytest.raises(ValueError):
             jdbc.check_identifier(bad)
     assert jdbc.check_identifier("sales.forecast_copy") == "sales.forecast_copy"
+
+
+def test_week_predicates_cover_every_row_once(spark, small, database):
+    preds = jdbc.week_predicates("yearweek", 2014, 2020, parts_per_year=4)
+    assert len(preds) == 7 * 4 + 3
+    got = jdbc.read_jdbc_predicates(spark, database, "forecast", preds, FORECAST)
+    assert got.rdd.getNumPartitions() == len(preds)
+    assert _same(got, read_table(spark, small, "forecast"))
