@@ -4,15 +4,14 @@ weekly totals."""
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sellwise.functions import is_valid_yearweek, iso_week_end_seconds
 from sellwise.operators import joins, latest, validation
 from sellwise.plans.sql_parts import num, valid_week
-from sellwise.session import fresh_path
+from sellwise.session import fresh_path, path_exists, work_dir
 from sellwise.sources.tables import read_table
 
 KEY = list(validation.KEY)
@@ -58,44 +57,52 @@ def merge_deliveries(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     )
 
 
-_VERSION = re.compile(r"v=(\d+)$")
-
-
-def _versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        m = _VERSION.search(status.getPath().getName())
-        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if m and fs.exists(done):
-            found.append((int(m.group(1)), status.getPath().toString()))
-    return sorted(found)
+# Layout of the stored current table: partitioned by year-week (last).
+CURRENT_SCHEMA = T.StructType(
+    [
+        T.StructField("regionid", T.StringType()),
+        T.StructField("accountid", T.StringType()),
+        T.StructField("product", T.StringType()),
+        T.StructField("qty", T.DoubleType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("yearweek", T.StringType()),
+    ]
+)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame | None:
-    """The latest complete version of a merged table, or None."""
-    versions = _versions(spark, table)
-    return spark.read.parquet(versions[-1][1]) if versions else None
+    """The stored current table, or None before the first merge."""
+    if not path_exists(spark, table):
+        return None
+    return spark.read.schema(CURRENT_SCHEMA).parquet(table).select(*KEY, "qty", "loaded_at")
 
 
 def upsert(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` into the versioned table at ``table``.
-
-    Each merge writes a new version folder ``v=N`` beside the old ones, so a
-    failed merge leaves the previous version intact and readers never see a
-    half-written table. Returns the new version.
+    """Merge a batch of valid, typed deliveries into the current table stored
+    at ``table``, partitioned by year-week.
+
+    Only the weeks the batch touches are read and rewritten: their stored
+    rows and the batch are reduced to the latest delivery per key, the result
+    is checkpointed to the shared folder (which also frees the table to be
+    overwritten), and those week partitions are replaced. Because the merge
+    is a maximum, re-running a batch, or a merge interrupted half-way and
+    run again, gives the same table. Returns the whole current table.
     """
-    versions = _versions(spark, table)
-    current = spark.read.parquet(versions[-1][1]) if versions else None
-    number = versions[-1][0] + 1 if versions else 1
-    target = f"{table.rstrip('/')}/v={number:08d}"
-    merge_deliveries(current, batch).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    rows = batch.select(*KEY, "qty", "loaded_at")
+    weeks = [r[0] for r in rows.select("yearweek").distinct().collect()]
+    current = read_current(spark, table)
+    if current is not None:
+        rows = current.where(F.col("yearweek").isin(weeks)).unionByName(rows)
+    work_dir(spark)
+    merged = merge_deliveries(None, rows).checkpoint(eager=True)
+    (
+        merged.repartitionByRange("yearweek", "regionid", "accountid")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("yearweek")
+        .parquet(table)
+    )
+    return read_current(spark, table)
 
 
 def sellout_upsert(spark: SparkSession, base: str) -> DataFrame:
