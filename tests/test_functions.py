@@ -114,3 +114,11 @@ def test_run_sql_binds_frames_and_parameters(spark):
         s=sales,
     )
     assert [r.key for r in out.collect()] == ["A01P"]
+
+
+def test_quality_report_of_an_empty_table(spark):
+    from sellwise.operators.aggregates import quality_report
+
+    empty = spark.createDataFrame([], "regionid string, productgroup string, yearweek string, volume string, target string")
+    row = quality_report(empty).first()
+    assert row.rows == 0 and row.repeated_rows == 0 and row.bad_volume == 0
