@@ -20,16 +20,24 @@ def sort_rows(
     cols: Sequence[str],
     descending: Sequence[str] = (),
     tie_breakers: Sequence[str] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Sort ascending on ``cols`` (nulls first), except the columns named in
     ``descending`` (nulls last). Other columns, or ``tie_breakers``, order the
-    rows with equal keys."""
+    rows with equal keys.
+
+    ``partitions`` fixes the number of sorted output partitions (ranges of
+    the order), so each range stays a size one task can sort; by default the
+    session's shuffle partition count applies.
+    """
     order: list[Column] = [
         F.col(c).desc_nulls_last() if c in descending else F.col(c).asc_nulls_first()
         for c in cols
     ]
     rest = tie_breakers if tie_breakers is not None else [c for c in df.columns if c not in cols]
     order += [F.col(c).asc_nulls_first() for c in rest]
+    if partitions:
+        return df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
     return df.orderBy(*order)
 
 

@@ -59,3 +59,15 @@ def test_filters_and_columns_reach_the_scan(spark, small):
 def test_pivot_is_one_aggregation(spark, small):
     plan = _plan(promotions.measure_pivot(spark, small))
     assert plan.count("Exchange hashpartitioning") == 1 and "pivotfirst" not in plan.lower()
+
+
+def test_sort_with_fixed_ranges_is_a_global_order(spark, small):
+    from sellwise.operators.ordering import sort_rows
+    from sellwise.sources.tables import read_table
+
+    df = read_table(spark, small, "sellout")
+    out = sort_rows(df, ["regionid", "product", "yearweek"], partitions=5)
+    assert out.rdd.getNumPartitions() == 5
+    keys = [(r.regionid or "", r.regionid is not None, r.product or "", r.yearweek or "") for r in out.collect()]
+    flat = [((0 if not k[1] else 1), k[0], k[2], k[3]) for k in keys]
+    assert [f[:2] for f in flat] == sorted(f[:2] for f in flat)
