@@ -1,8 +1,9 @@
 """Joins, with a broadcast only behind a measured size.
 
 A lookup side is broadcast only after its actual size has been measured and
-found below a limit; beyond the limit the join shuffles both sides and
-adaptive execution splits partitions of hot keys. Aggregated lookups are
+found below a limit (the session's broadcast threshold, capped); beyond the
+limit the join shuffles both sides and adaptive execution splits partitions
+of hot keys. Aggregated lookups are
 checkpointed to the shared folder first, so the measurement and the join read
 the same materialized rows and the lineage behind them is cut.
 """
@@ -17,11 +18,27 @@ from pyspark.sql import types as T
 
 from sellwise.session import work_dir
 
-# Largest lookup, in bytes of its key and value data, that is broadcast.
+# Ceiling on the measured bytes of a broadcast lookup, whatever the session
+# allows.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _FIXED_WIDTH = 8
 
 
+def broadcast_limit(df: DataFrame) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` (0 when
+    broadcasts are disabled with -1), capped at ``BROADCAST_LIMIT_BYTES``."""
+    raw = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    text = str(raw).strip().lower()
+    units = {"b": 1, "k": 1024, "kb": 1024, "m": 1024**2, "mb": 1024**2, "g": 1024**3, "gb": 1024**3}
+    number, unit = text, "b"
+    for suffix in sorted(units, key=len, reverse=True):
+        if text.endswith(suffix) and text[: -len(suffix)].strip().lstrip("-").isdigit():
+            number, unit = text[: -len(suffix)], suffix
+            break
+    value = int(number) * units[unit]
+    return 0 if value < 0 else min(value, BROADCAST_LIMIT_BYTES)
+
+
 def measured_size(df: DataFrame) -> tuple[int, int]:
     """Rows and data bytes of ``df``, measured with one aggregation.
 
@@ -40,9 +57,11 @@ def measured_size(df: DataFrame) -> tuple[int, int]:
     return int(row["n"]), int(row["b"] or 0)
 
 
-def fits_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
-    """True when the measured size of ``df`` is within ``limit_bytes``."""
-    return measured_size(df)[1] <= limit_bytes
+def fits_broadcast(df: DataFrame, limit_bytes: int | None = None) -> bool:
+    """True when the measured size of ``df`` is within ``limit_bytes``
+    (default: ``broadcast_limit``). A zero limit skips the measurement."""
+    limit = broadcast_limit(df) if limit_bytes is None else limit_bytes
+    return limit > 0 and measured_size(df)[1] <= limit
 
 
 def join_lookup(
@@ -52,7 +71,7 @@ def join_lookup(
     how: str = "inner",
     null_safe: bool = False,
     materialize: bool = False,
-    limit_bytes: int = BROADCAST_LIMIT_BYTES,
+    limit_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``large`` with a keyed ``lookup`` on ``keys``.
 

@@ -71,3 +71,20 @@ def test_sort_with_fixed_ranges_is_a_global_order(spark, small):
     keys = [(r.regionid or "", r.regionid is not None, r.product or "", r.yearweek or "") for r in out.collect()]
     flat = [((0 if not k[1] else 1), k[0], k[2], k[3]) for k in keys]
     assert [f[:2] for f in flat] == sorted(f[:2] for f in flat)
+
+
+def test_broadcast_limit_follows_the_session(spark, small):
+    from sellwise.operators.joins import broadcast_limit
+
+    df = spark.range(1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert broadcast_limit(df) == 0
+        plan = _plan(sellout.sellout_region_left(spark, small))
+        assert "BroadcastHashJoin" not in plan
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20MB")
+        assert broadcast_limit(df) == 20 * 1024 * 1024
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1g")
+        assert broadcast_limit(df) == 64 * 1024 * 1024
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
