@@ -78,3 +78,24 @@ def test_region_totals_only_for_listed_regions(spark, small):
     listed = {r.regionid for r in read_table(spark, small, "region_master").collect()}
     assert {r.regionid for r in totals.select("regionid").distinct().collect()} <= listed
     assert totals.where(F.col("accounts") < 1).count() == 0
+
+
+def test_pair_reduction_equals_struct_maximum(spark):
+    from sellwise.operators.latest import latest_per_key
+
+    # Made-up rows: ties in time with different values, nulls in either
+    # column, and a key whose times are all null.
+    rows = [
+        ("k1", _at(1), 5.0), ("k1", _at(1), 7.0), ("k1", _at(0), 9.0),
+        ("k2", _at(2), None), ("k2", _at(2), 3.0), ("k2", None, 8.0),
+        ("k3", None, 1.0), ("k3", None, 4.0),
+        ("k4", _at(5), None),
+        (None, _at(1), 2.0), (None, _at(1), 6.0),
+    ]
+    df = spark.createDataFrame(rows, "k string, t timestamp, q double")
+    fast = latest_per_key(df, ["k"], ["t", "q"])
+    slow = df.groupBy("k").agg(F.max(F.struct("t", "q")).alias("b")).select("k", "b.t", "b.q")
+    assert sorted(map(tuple, fast.collect()), key=repr) == sorted(map(tuple, slow.collect()), key=repr)
+    fresh = latest_per_key(df, ["k"], ["t", "q"])
+    plan = spark._jvm.PythonSQLUtils.explainString(fresh._jdf.queryExecution(), "simple")
+    assert "SortAggregate" not in plan and plan.count("Exchange") == 1

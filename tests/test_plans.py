@@ -32,10 +32,15 @@ def test_distinct_counts_without_expand(spark, small):
 
 
 def test_latest_plan_combines_before_the_shuffle(spark, small):
-    for df in (promotions.latest_promotion_plan(spark, small), deliveries.current_sellout(spark, small)):
-        plan = _plan(df)
-        assert "Window" not in plan
-        assert "partial_max(struct(" in plan
+    plan = _plan(promotions.latest_promotion_plan(spark, small))
+    assert "Window" not in plan
+    assert "partial_max(struct(" in plan
+
+
+def test_current_table_reduces_with_hash_aggregation(spark, small):
+    plan = _plan(deliveries.current_sellout(spark, small))
+    assert "Window" not in plan and "SortAggregate" not in plan
+    assert "max_by(" in plan and plan.count("Exchange hashpartitioning") == 1
 
 
 def test_join_counts_aggregate_before_joining(spark, small):
