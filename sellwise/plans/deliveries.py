@@ -42,7 +42,9 @@ def sellout_load(spark: SparkSession, base: str) -> DataFrame:
     return clean
 
 
-def merge_deliveries(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+def merge_deliveries(
+    current: DataFrame | None, batch: DataFrame, partition_by: list[str] | None = None
+) -> DataFrame:
     """The current table after merging a batch of valid, typed deliveries.
 
     Per natural key the row with the latest delivery wins, ties to the larger
@@ -52,9 +54,8 @@ def merge_deliveries(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     rows = batch.select(*KEY, "qty", "loaded_at")
     if current is not None:
         rows = current.select(*KEY, "qty", "loaded_at").unionByName(rows)
-    return latest.latest_per_key(rows, KEY, ["loaded_at", "qty"]).select(
-        *KEY, "qty", "loaded_at"
-    )
+    best = latest.latest_per_key(rows, KEY, ["loaded_at", "qty"], partition_by=partition_by)
+    return best.select(*KEY, "qty", "loaded_at")
 
 
 # Layout of the stored current table: partitioned by year-week (last).
@@ -112,9 +113,13 @@ def sellout_upsert(spark: SparkSession, base: str) -> DataFrame:
     return upsert(spark, fresh_path(spark, "sellout-current"), batch)
 
 
-def current_sellout(spark: SparkSession, base: str) -> DataFrame:
-    """The merged current table, computed without writing it."""
-    return merge_deliveries(None, validation.valid_deliveries(read_table(spark, base, "sellout")))
+def current_sellout(
+    spark: SparkSession, base: str, partition_by: list[str] | None = None
+) -> DataFrame:
+    """The merged current table, computed without writing it, shuffled on
+    ``partition_by`` (a subset of the natural key; default the whole key)."""
+    valid = validation.valid_deliveries(read_table(spark, base, "sellout"))
+    return merge_deliveries(None, valid, partition_by)
 
 
 def restatement_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -160,10 +165,13 @@ def late_delivery_share(spark: SparkSession, base: str, late_days: float = 7.0)
 def region_weekly_totals(spark: SparkSession, base: str) -> DataFrame:
     """Current weekly totals per listed region, with the region's name.
 
-    Totals are aggregated first (one row per region and week), and only then
-    joined to the master's names, which are reduced to one name per region.
+    The current rows are shuffled once, on region, week and account, which
+    serves both the latest-delivery reduction and the per-account sum;
+    totals are aggregated (one row per region and week) before they are
+    joined to the master's names, reduced to one name per region.
     """
-    per_account = current_sellout(spark, base).groupBy("regionid", "yearweek", "accountid").agg(
+    account_week = ["regionid", "yearweek", "accountid"]
+    per_account = current_sellout(spark, base, account_week).groupBy(*account_week).agg(
         F.sum("qty").alias("qty")
     )
     totals = per_account.groupBy("regionid", "yearweek").agg(
