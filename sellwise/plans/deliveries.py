@@ -125,7 +125,7 @@ def current_sellout(
 def restatement_audit(spark: SparkSession, base: str) -> DataFrame:
     """Keys delivered more than once, with their first and current quantity."""
     valid = validation.valid_deliveries(read_table(spark, base, "sellout"))
-    return latest.first_and_last(valid, KEY, "loaded_at", "qty", min_rows=2)
+    return latest.first_and_last(valid, KEY, "loaded_at", "qty", min_rows=2, partition_by=KEY)
 
 
 def delivery_lag_profile(spark: SparkSession, base: str) -> DataFrame:

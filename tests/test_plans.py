@@ -101,3 +101,8 @@ def test_region_totals_shuffle_rows_once(spark, small):
     # exchanges carry weekly partial sums and the master's names.
     assert plan.count("REPARTITION_BY_COL") == 1
     assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_restatement_audit_shuffles_rows_once(spark, small):
+    plan = _plan(deliveries.restatement_audit(spark, small))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Expand" not in plan
