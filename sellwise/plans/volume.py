@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sellwise.functions import parse_number
+from sellwise.functions import is_valid_yearweek, parse_number, safe_divide, year_part
 from sellwise.operators import aggregates, cleaning, joins, ordering, ratios
 from sellwise.plans.sql_parts import num, round_half_up, valid_week
 from sellwise.sources.tables import read_table
@@ -138,6 +138,26 @@ def volume_with_mean(spark: SparkSession, base: str) -> DataFrame:
     ).select("regionid", "productgroup", "yearweek", "volume", "mean_volume")
 
 
+def plan_attainment(spark: SparkSession, base: str) -> DataFrame:
+    """Per region, product group and year: weeks reported, total volume,
+    total target and attainment (volume over target, null for a zero
+    target), over rows with a valid year-week; unparsable numbers add
+    nothing."""
+    rows = _volume(spark, base).where(is_valid_yearweek("yearweek")).select(
+        "regionid",
+        "productgroup",
+        year_part("yearweek").alias("year"),
+        parse_number("volume").alias("volume"),
+        parse_number("target").alias("target"),
+    )
+    totals = rows.groupBy("regionid", "productgroup", "year").agg(
+        F.count(F.lit(1)).alias("weeks"),
+        F.sum("volume").alias("volume"),
+        F.sum("target").alias("target"),
+    )
+    return totals.withColumn("attainment", safe_divide("volume", "target"))
+
+
 def volume_promotion_inner(spark: SparkSession, base: str) -> DataFrame:
     """Volume rows matched with their promotions."""
     return joins.with_promotions(
@@ -248,6 +268,14 @@ FROM v JOIN m ON v.regionid IS NOT DISTINCT FROM m.regionid
              AND v.productgroup IS NOT DISTINCT FROM m.productgroup
 """
 
+PLAN_ATTAINMENT_SQL = f"""
+SELECT regionid, productgroup, substr(yearweek, 1, 4) AS year, count(*) AS weeks,
+       sum({num('volume')}) AS volume, sum({num('target')}) AS target,
+       CASE WHEN sum({num('target')}) <> 0 THEN sum({num('volume')}) / sum({num('target')}) END AS attainment
+FROM volume WHERE coalesce({valid_week('yearweek')}, false)
+GROUP BY regionid, productgroup, substr(yearweek, 1, 4)
+"""
+
 VOLUME_PROMOTION_INNER_SQL = """
 SELECT v.regionid, v.productgroup, v.yearweek, v.volume, v.target, p.price, p.discount
 FROM volume v JOIN promotion p
