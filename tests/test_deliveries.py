@@ -99,3 +99,18 @@ def test_pair_reduction_equals_struct_maximum(spark):
     fresh = latest_per_key(df, ["k"], ["t", "q"])
     plan = spark._jvm.PythonSQLUtils.explainString(fresh._jdf.queryExecution(), "simple")
     assert "SortAggregate" not in plan and plan.count("Exchange") == 1
+
+
+def test_merge_rewrites_only_touched_weeks(spark, scratch):
+    import os
+
+    table = f"{scratch}/current"
+    first = [("A01", "AC1", "P", "201601", "5", _at(0)), ("A01", "AC1", "P", "201602", "6", _at(0))]
+    deliveries.upsert(spark, table, _batch(spark, first))
+    week1 = sorted(os.listdir(f"{table}/yearweek=201601"))
+    week2 = sorted(os.listdir(f"{table}/yearweek=201602"))
+    second = [("A01", "AC1", "P", "201602", "8", _at(1))]
+    current = deliveries.upsert(spark, table, _batch(spark, second))
+    assert sorted(os.listdir(f"{table}/yearweek=201601")) == week1
+    assert sorted(os.listdir(f"{table}/yearweek=201602")) != week2
+    assert sorted((r.yearweek, r.qty) for r in current.collect()) == [("201601", 5.0), ("201602", 8.0)]

@@ -203,3 +203,11 @@ def test_week_predicates_cover_every_row_once(spark, small, database):
     got = jdbc.read_jdbc_predicates(spark, database, "forecast", preds, FORECAST)
     assert got.rdd.getNumPartitions() == len(preds)
     assert _same(got, read_table(spark, small, "forecast"))
+
+
+def test_subquery_read_is_evaluated_by_the_database(spark, small, database):
+    got = jdbc.read_jdbc_query(spark, database, 'SELECT * FROM forecast WHERE "yearweek" >= 201800', FORECAST)
+    want = read_table(spark, small, "forecast").where(F.col("yearweek") >= 201800)
+    assert _same(got, want)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert 'JDBCRelation((SELECT * FROM forecast WHERE "yearweek" >= 201800) q)' in plan
