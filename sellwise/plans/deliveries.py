@@ -54,7 +54,7 @@ def merge_deliveries(
     rows = batch.select(*KEY, "qty", "loaded_at")
     if current is not None:
         rows = current.select(*KEY, "qty", "loaded_at").unionByName(rows)
-    best = latest.latest_per_key(rows, KEY, ["loaded_at", "qty"], partition_by=partition_by)
+    best = latest.latest_per_key(rows, KEY, ["loaded_at", "qty"], partition_by=partition_by or KEY)
     return best.select(*KEY, "qty", "loaded_at")
 
 

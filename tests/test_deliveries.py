@@ -93,12 +93,17 @@ def test_pair_reduction_equals_struct_maximum(spark):
         (None, _at(1), 2.0), (None, _at(1), 6.0),
     ]
     df = spark.createDataFrame(rows, "k string, t timestamp, q double")
-    fast = latest_per_key(df, ["k"], ["t", "q"])
     slow = df.groupBy("k").agg(F.max(F.struct("t", "q")).alias("b")).select("k", "b.t", "b.q")
-    assert sorted(map(tuple, fast.collect()), key=repr) == sorted(map(tuple, slow.collect()), key=repr)
-    fresh = latest_per_key(df, ["k"], ["t", "q"])
-    plan = spark._jvm.PythonSQLUtils.explainString(fresh._jdf.queryExecution(), "simple")
-    assert "SortAggregate" not in plan and plan.count("Exchange") == 1
+    want = sorted(map(tuple, slow.collect()), key=repr)
+    for partition_by in (None, ["k"]):
+        fast = latest_per_key(df, ["k"], ["t", "q"], partition_by=partition_by)
+        assert sorted(map(tuple, fast.collect()), key=repr) == want
+        fresh = latest_per_key(df, ["k"], ["t", "q"], partition_by=partition_by)
+        plan = spark._jvm.PythonSQLUtils.explainString(fresh._jdf.queryExecution(), "simple")
+        assert "SortAggregate" not in plan
+        # One shuffle on the given key; otherwise one per step, each after a
+        # map-side combine.
+        assert plan.count("Exchange") == (1 if partition_by else 2)
 
 
 def test_merge_rewrites_only_touched_weeks(spark, scratch):
