@@ -84,8 +84,8 @@ def upsert(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
 
     Only the weeks the batch touches are read and rewritten: their stored
     rows and the batch are reduced to the latest delivery per key, the result
-    is checkpointed to the shared folder (which also frees the table to be
-    overwritten), and those week partitions are replaced. Because the merge
+    is checkpointed to the shared folder when the table already exists (which
+    frees it to be overwritten), and those week partitions are replaced. Because the merge
     is a maximum, re-running a batch, or a merge interrupted half-way and
     run again, gives the same table. Returns the whole current table.
     """
@@ -94,8 +94,10 @@ def upsert(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     current = read_current(spark, table)
     if current is not None:
         rows = current.where(F.col("yearweek").isin(weeks)).unionByName(rows)
-    work_dir(spark)
-    merged = merge_deliveries(None, rows).checkpoint(eager=True)
+    merged = merge_deliveries(None, rows)
+    if current is not None:
+        work_dir(spark)
+        merged = merged.checkpoint(eager=True)
     (
         merged.repartitionByRange("yearweek", "regionid", "accountid")
         .write.mode("overwrite")
