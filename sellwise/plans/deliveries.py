@@ -84,8 +84,9 @@ def upsert(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
 
     Only the weeks the batch touches are read and rewritten: their stored
     rows and the batch are reduced to the latest delivery per key, the result
-    is checkpointed to the shared folder (which also frees the table to be
-    overwritten), and those week partitions are replaced. Because the merge
+    is checkpointed to the shared folder (so the range sampling and the write
+    read it once computed, and the table is free to be overwritten), and
+    those week partitions are replaced. Because the merge
     is a maximum, re-running a batch, or a merge interrupted half-way and
     run again, gives the same table. Returns the whole current table.
     """
