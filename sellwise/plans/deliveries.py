@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from sellwise.functions import is_valid_yearweek, iso_week_end_seconds
 from sellwise.operators import joins, latest, validation
 from sellwise.plans.sql_parts import num, valid_week
-from sellwise.session import fresh_path, path_exists, work_dir
+from sellwise.session import fresh_path, path_exists, shuffle_partitions, work_dir
 from sellwise.sources.tables import read_table
 
 KEY = list(validation.KEY)
@@ -97,8 +97,11 @@ def upsert(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
         rows = current.where(F.col("yearweek").isin(weeks)).unionByName(rows)
     work_dir(spark)
     merged = merge_deliveries(None, rows).checkpoint(eager=True)
+    # A fixed number of ranges: adaptive execution would merge a small
+    # batch into one task that then writes every week folder in turn.
+    ranges = shuffle_partitions(spark)
     (
-        merged.repartitionByRange("yearweek", "regionid", "accountid")
+        merged.repartitionByRange(ranges, "yearweek", "regionid", "accountid")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("yearweek")

@@ -67,3 +67,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's ``spark.sql.shuffle.partitions`` as a number (the
+    default parallelism when it is not a plain number)."""
+    value = str(spark.conf.get("spark.sql.shuffle.partitions", "")).strip()
+    return int(value) if value.isdigit() and int(value) > 0 else spark.sparkContext.defaultParallelism
