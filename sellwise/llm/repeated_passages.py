@@ -16,6 +16,8 @@ one. Overlapping occurrences count, and all strings are judged on the input.
    earliest are repeats.
 4. The repeats of a document are cut from its text.
 
+Texts travel once, compressed, and serve both steps 2 and 4.
+
 Null texts count as empty. Rows without a ``doc_id`` stay whole and are no
 one's earlier occurrence. Rows with the same ``doc_id`` and text are the same
 place, so neither repeats the other. Other columns are ignored or kept.
@@ -28,6 +30,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,6 +120,7 @@ def _cut_out(length: int):
     an earlier document of this task needs no shard: all of it is a repeat."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         seen: dict[bytes, tuple[int, int]] = {}
         for batch in batches:
             columns = batch.column("parts").values
@@ -124,8 +128,10 @@ def _cut_out(length: int):
             key, start, windows = (columns.field(k).to_numpy() for k in range(3))
             out: list[tuple] = []
             size = 0
-            for row, (doc_id, text) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True)):
-                text = text.as_py()
+            for row, (doc_id, text) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("packed"), strict=True)):
+                if bounds[row] == bounds[row + 1]:
+                    continue
+                text = unpack(text.as_py())
                 version = xxhash.xxh32_intdigest(text)
                 own = np.arange(bounds[row], bounds[row + 1])
                 for k in own[np.argsort(start[own])].tolist():
@@ -217,16 +223,22 @@ def _repeats_within(parts: list[bytes], doc_id: np.ndarray, start: np.ndarray, l
     return of, start[of] + head - begins[of], start[of] + tail - begins[of] + length
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pack = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        texts = [pack(text.as_py() or b"") for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.binary())], ["doc_id", "packed"])
+
+
+def _spans(texts: DataFrame, packed: DataFrame, length: int) -> DataFrame:
     """``doc_id`` and ``spans`` (version of the text, start, stop) of every
     document with repeats. Spans may overlap."""
-    n = shuffle_partitions(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    n = shuffle_partitions(texts.sparkSession)
     named = texts.where("doc_id is not null and text is not null")
     found = named.mapInArrow(_stretches(length), "key long, doc_id long, start int, windows int")
     often = found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     wanted = found.join(often, "key").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "windows")).alias("parts"))
-    held = texts.join(wanted, "doc_id").where("text is not null").sortWithinPartitions("doc_id")
+    held = packed.join(wanted, "doc_id", "left").sortWithinPartitions("doc_id")
     parts = held.mapInArrow(_cut_out(length), "key long, doc_id long, version long, start int, size int, part binary")
     shards = parts.repartition(n, "key").sortWithinPartitions("key")
     spans = shards.mapInArrow(_repeats(length), "doc_id long, version long, start int, stop int")
@@ -234,10 +246,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         kept, removed, runs = [], [], []
-        for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
-            text, spans = text.as_py() or b"", spans.as_py() or []
+        for text, spans in zip(batch.column("packed"), batch.column("spans"), strict=True):
+            text, spans = unpack(text.as_py()), spans.as_py() or []
             version = xxhash.xxh32_intdigest(text) if spans else 0
             end, pieces, n, at = 0, [], 0, -1
             for start, stop in sorted((s["start"], s["stop"]) for s in spans if s["version"] == version):
@@ -248,10 +261,9 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept.append(b"".join(pieces) + text[end:])
             removed.append(len(text) - len(kept[-1]))
             runs.append(n)
-        rest = [batch.column(k) for k in range(batch.num_columns) if batch.schema.names[k] not in ("text", "spans")]
         yield pa.RecordBatch.from_arrays(
-            [*rest, pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
-            [*(c for c in batch.schema.names if c not in ("text", "spans")), "kept", "n_removed", "n_spans"],
+            [batch.column("doc_id"), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
+            ["doc_id", "kept", "n_removed", "n_spans"],
         )
 
 
@@ -259,7 +271,8 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id``, ``kept`` (the bytes that stay), ``n_removed`` and ``n_spans``
     (maximal runs removed) for each row of ``docs``."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    joined = texts.join(repeated_spans(docs, length), "doc_id", "left")
+    packed = texts.mapInArrow(_packed, "doc_id long, packed binary")
+    joined = packed.join(_spans(texts, packed, length), "doc_id", "left")
     return joined.mapInArrow(_cut, "doc_id long, kept binary, n_removed long, n_spans long")
 
 
