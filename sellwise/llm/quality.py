@@ -13,7 +13,7 @@ Null texts count as empty. Rows are judged one by one, whatever their ids.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +22,13 @@ from sellwise.llm.common import read, stage
 
 MIN_WORDS = 50
 MIN_JUDGED = 100  # words below which histograms are not compared
+MIN_COMMON = 10  # common words below which their histogram is not compared
 FARTHEST_CLASSES = 0.3
 FARTHEST_WORDS = 0.75
 _SPACE = r"[\x20\x09-\x0D]"
 
-#: Character classes, as patterns.
-CLASSES = {"lower": r"\p{Ll}", "upper": r"\p{Lu}", "digit": r"\p{N}", "symbol": r"[#*$%&|<>@=+_~^{}\[\]\\/]", "mark": r"[.,;:!?'\"()-]", "space": r"\s"}
+#: Character classes besides white space, as patterns.
+CLASSES = {"lower": r"\p{Ll}", "upper": r"\p{Lu}", "digit": r"\p{N}", "symbol": r"[#*$%&|<>@=+_~^{}\[\]\\/]", "mark": r"[.,;:!?'\"()-]"}
 
 #: Common words by language.
 COMMON_WORDS = {
@@ -37,14 +38,16 @@ COMMON_WORDS = {
     "es": "el la los las de del y en que un una por con para su se al es lo como".split(),
 }
 _ALL_COMMON = sorted({w for words in COMMON_WORDS.values() for w in words})
+_COMMON_FORMS = [*_ALL_COMMON, *(w.capitalize() for w in _ALL_COMMON)]
 
 
 def with_counts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the basic counts, and the two histograms of each row."""
+    """``doc_id``, the basic counts, characters by class, and the common words
+    in each row."""
     text = F.coalesce("text", F.lit(""))
     words = docs.select("doc_id", text.alias("text"), F.filter(F.split(text, _SPACE + "+"), lambda w: w != "").alias("words"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    lowered = F.filter(F.transform("words", lambda w: F.lower(w)), lambda w: w.isin(_ALL_COMMON))
+    common = F.transform(F.filter("words", lambda w: w.isin(_COMMON_FORMS)), lambda w: F.lower(w))
     windows = F.when(
         F.size("words") >= 3,
         F.transform(
@@ -59,17 +62,17 @@ def with_counts(docs: DataFrame) -> DataFrame:
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         lines.alias("lines"),
         F.slice(windows, 1, F.greatest(F.size("words") - 2, F.lit(0))).alias("windows"),
-        F.array(*[F.regexp_count("text", F.lit(p)).cast("double") for p in CLASSES.values()]).alias("classes"),
-        lowered.alias("common"),
-    )
-    counts = F.transform(
-        F.array(*map(F.lit, _ALL_COMMON)), lambda c: F.size(F.filter("common", lambda w: w == c)).cast("double")
+        F.array(
+            F.length("text") - F.length(F.array_join("words", "")),
+            *[F.length("text") - F.length(F.regexp_replace("text", p + "+", "")) for p in CLASSES.values()],
+        ).cast("array<double>").alias("classes"),
+        common.alias("common"),
     )
     return parts.select(
-        "doc_id", "n_words", "word_chars", "n_symbols",
+        F.monotonically_increasing_id().alias("row"), "doc_id", "n_words", "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.when(F.size(F.array_distinct("windows")) < F.size("windows"), _covered(F.col("windows"))).otherwise(0).cast("long").alias("n_repeat_words"),
-        "classes", counts.alias("common"),
+        "classes", "common",
     )
 
 
@@ -95,43 +98,63 @@ def _shares(histogram: Column) -> Column:
     return F.transform(histogram, lambda x: (x + 0.01) / (total + 0.01 * F.size(histogram)))
 
 
-def distance(a: Column, b: Column) -> Column:
-    """Jensen-Shannon distance of two arrays of positive shares: 0 to 1."""
-    terms = F.zip_with(a, b, lambda p, q: p * F.log2(2 * p / (p + q)) + q * F.log2(2 * q / (p + q)))
-    return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda x, y: x + y) / 2))
+def _divergence(p: Column, q: Column) -> Column:
+    """What one bin with shares ``p`` and ``q`` adds to twice the divergence."""
+    return p * F.log2(2 * p / (p + q)) + q * F.log2(2 * q / (p + q))
+
 
+def _distance(twice: Column) -> Column:
+    return F.sqrt(F.greatest(F.lit(0.0), twice / 2))
 
-def language_references(counted: DataFrame) -> DataFrame:
-    """``language`` with the mean shares of its documents: those with enough
-    words, each counted for the language whose common words it has most of."""
-    of = {name: _total([F.element_at("common", _ALL_COMMON.index(w) + 1) for w in words]) for name, words in COMMON_WORDS.items()}
-    best = F.array_max(F.array(*[F.struct(n.alias("n"), F.lit(name).alias("name")) for name, n in of.items()]))
-    usual = counted.where((F.col("n_words") >= MIN_JUDGED) & ~F.col("base_failed")).select(best.alias("best"), _shares(F.col("classes")).alias("classes"), _shares(F.col("common")).alias("common"))
-    sizes = {"classes": len(CLASSES), "common": len(_ALL_COMMON)}
-    means = [F.array(*[F.avg(F.element_at(c, k + 1)) for k in range(n)]).alias(c) for c, n in sizes.items()]
-    return usual.where("best.n > 0").groupBy(F.col("best.name").alias("language")).agg(*means)
 
+def _one_of(words: list[str]) -> Callable[[Column], Column]:
+    return lambda word: word.isin(words)
 
-def _total(columns: list[Column]) -> Column:
-    return reduce(lambda a, b: a + b, columns)
+
+def _language() -> Column:
+    """The language whose common words a row has most of."""
+    return F.array_max(
+        F.array(*[F.struct(F.size(F.filter("common", _one_of(words))).alias("n"), F.lit(name).alias("name")) for name, words in COMMON_WORDS.items()])
+    )["name"]
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
     """The counts of each row, ``base_failed``, its distances to the nearest
     language, and ``kept``."""
+    spark = docs.sparkSession
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    counted = stage(with_counts(docs).withColumn("base_failed", failed), "counts")
-    # One row for each language.
-    languages = language_references(counted).orderBy("language").collect()
-    known = [
-        F.struct(*[distance(_shares(F.col(c)), F.array(*map(F.lit, row[c]))).alias(c) for c in ("common", "classes")]) for row in languages
-    ]
-    nearest = F.array_min(F.array(*known)) if known else F.struct(F.lit(0.0).alias("common"), F.lit(0.0).alias("classes"))
-    near = (F.col("near.classes") <= FARTHEST_CLASSES) & (F.col("near.common") <= FARTHEST_WORDS)
-    return counted.withColumn("near", nearest).select(
+    counted = stage(with_counts(docs).withColumn("base_failed", failed).withColumn("language", _language()), "counts")
+    judged = counted.where((F.size("common") >= MIN_COMMON) & (F.col("n_words") >= MIN_JUDGED) & ~F.col("base_failed"))
+
+    # A language's shares are the mean of those of its documents: at most one
+    # row for each language, and one for each of its words.
+    each = [F.avg(F.element_at(_shares(F.col("classes")), k + 1)) for k in range(len(CLASSES) + 1)]
+    languages = judged.groupBy("language").agg(F.count("*").alias("n"), F.array(*each).alias("classes")).orderBy("language").collect()
+    found = judged.select("row", "language", F.size("common").alias("total"), F.explode("common").alias("word"))
+    shares = stage(
+        found.groupBy("row", "language", "total", "word").agg(F.count("*").alias("n")).select("row", "language", "word", (F.col("n") / F.col("total")).alias("p")), "shares"
+    )
+    size = {r.language: r.n for r in languages}
+    usual = {(r.language, r.word): r.p / size[r.language] for r in shares.groupBy("language", "word").agg(F.sum("p").alias("p")).collect()}
+    if not languages:
+        far = counted.withColumn("word_distance", F.lit(None).cast("double")).withColumn("class_distance", F.lit(None).cast("double"))
+    else:
+        table = spark.createDataFrame(
+            [(w, *(usual.get((name, w), 0.0) + 1e-6 for name in size)) for w in _ALL_COMMON], ["word", *(f"q_{name}" for name in size)]
+        )
+        # A word that a document lacks adds its share in the language.
+        by_word = shares.join(F.broadcast(table), "word").groupBy("row").agg(
+            F.least(*[_distance(1 + F.sum(_divergence(F.col("p"), F.col(f"q_{name}")) - F.col(f"q_{name}"))) for name in size], F.lit(1.0)).alias("word_distance")
+        )
+        own = _shares(F.col("classes"))
+        by_class = [
+            _distance(F.aggregate(F.zip_with(own, F.array(*map(F.lit, r.classes)), _divergence), F.lit(0.0), lambda a, b: a + b)) for r in languages
+        ]
+        far = counted.withColumn("class_distance", F.least(*by_class, F.lit(1.0))).join(by_word, "row", "left")
+    near = (F.coalesce("class_distance", F.lit(0.0)) <= FARTHEST_CLASSES) & (F.coalesce("word_distance", F.lit(0.0)) <= FARTHEST_WORDS)
+    return far.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ((F.col("n_words") < MIN_JUDGED) | near)).alias("kept"),
-        F.col("near.classes").alias("class_distance"), F.col("near.common").alias("word_distance"),
+        (~F.col("base_failed") & ((F.col("n_words") < MIN_JUDGED) | near)).alias("kept"), "class_distance", "word_distance",
     )
 
 

@@ -276,6 +276,20 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return joined.mapInArrow(_cut, "doc_id long, kept binary, n_removed long, n_spans long")
 
 
+def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` with repeats cut from ``text`` and ``n_chars``, if there is such
+    a column, set to what is left. A character cut in part goes, and so does a
+    document of which nothing is left; texts without repeats stay as they are."""
+    cut = cut_repeats(docs, length).where("n_removed > 0").groupBy("doc_id").agg(F.first("kept").alias("__kept"))
+    joined = docs.join(cut, "doc_id", "left")
+    whole = F.pandas_udf(lambda texts: texts.map(lambda t: None if t is None else bytes(t).decode(errors="ignore")), "string")("__kept")
+    text = F.coalesce(whole, "text")
+    left = joined.withColumn("text", text).where("__kept is null or trim(text) != ''")
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.when(F.col("__kept").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
+    return left.select(*docs.columns)
+
+
 def repeated_passage_report(spark: SparkSession, base: str) -> DataFrame:
     """What cutting repeats of 100 bytes leaves of each of ``documents``."""
     cut = cut_repeats(read(spark, base, "documents"))
