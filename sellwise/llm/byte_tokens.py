@@ -27,6 +27,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from sellwise.llm.common import read, shuffle_partitions, whole_groups
 from sellwise.llm.tokens import tokenizer_file
@@ -167,7 +168,7 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             texts = [b"".join(map(table.__getitem__, ids.as_py() or ())) for ids in batch.column("ids")]
             yield batch.append_column("decoded", pa.array(texts, pa.binary()))
 
-    return encoded.mapInArrow(run, encoded.schema.add("decoded", "binary"))
+    return encoded.mapInArrow(run, StructType([*encoded.schema, StructField("decoded", BinaryType())]))
 
 
 def byte_token_report(spark: SparkSession, base: str) -> DataFrame:
