@@ -36,6 +36,7 @@ from sellwise.llm.common import read, stage
 
 SAMPLE = 20_000  # labelled documents, taken by hash, that signs are chosen from
 SIGNS = 1_000
+MIN_SHARE = 0.01  # of toxic documents that a sign occurs in
 LEXICONS = 10
 THRESHOLD = 0.3
 INSULTS = frozenset(
@@ -46,7 +47,7 @@ _WORD = re.compile(r"[^\W\d_]{4,}")
 _CENSORED = re.compile(r"\b[a-z][*@#$]{2,}[a-z]")
 _SHOUTED = re.compile(r"\b[A-Z]{4,}!")
 _FIXED = ["@insults", "@censored", "@shouted"]
-_LENIENT = 4  # nats below the ratio that chance gives one of all forms
+_LENIENT = 3  # nats below the ratio that chance gives one of all forms
 _TIED = 0.2  # correlation within a class from which voters count as dependent
 
 Weights = dict[str, float]
@@ -91,15 +92,27 @@ def _count_forms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _face(texts: pd.Series) -> pd.Series:
-    """The least hash of a text's words, which near copies mostly share."""
-    return pd.Series([min((zlib.crc32(w.encode()) for w in set(_WORD.findall((t or "").lower()))), default=-1) for t in texts], dtype="int64")
+def _faces(texts: pd.Series) -> pd.Series:
+    """The least hashes of a text's word pairs by two functions. Near copies
+    mostly share one of them, other texts neither."""
+
+    def least(text: str | None) -> list[int]:
+        words = _WORD.findall((text or "").lower())
+        pairs = {f"{a} {b}".encode() for a, b in zip(words, words[1:], strict=False)}
+        return [min((hashed(p) for p in pairs), default=-1) for hashed in (zlib.crc32, lambda p: zlib.crc32(p[::-1]))]
+
+    return texts.map(least)
 
 
 def _choose_signs(docs: DataFrame, labels: DataFrame) -> list[str]:
     known = labels.orderBy(F.xxhash64("doc_id")).limit(SAMPLE)
     # Copies of one document would make signs of all its words.
-    labelled = stage(docs.join(known, "doc_id").select("text", "toxic", F.pandas_udf(_face, "long")("text").alias("face")).dropDuplicates(["face", "toxic"]), "labelled")
+    labelled = stage(
+        docs.join(known, "doc_id").select("text", "toxic", F.pandas_udf(_faces, "array<long>")("text").alias("faces"))
+        .withColumn("a", F.col("faces")[0]).withColumn("b", F.col("faces")[1])
+        .dropDuplicates(["toxic", "a"]).dropDuplicates(["toxic", "b"]),
+        "labelled",
+    )
     sizes = {r.toxic: r.n for r in labelled.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return []
@@ -112,7 +125,7 @@ def _choose_signs(docs: DataFrame, labels: DataFrame) -> list[str]:
         F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / n / (1 - prior))
     ).otherwise(0)
     chance = math.log(max(1, total.count())) - _LENIENT
-    best = total.withColumn("ratio", ratio).where((F.col("toxic") > 2 * prior * n) & (F.col("ratio") > chance))
+    best = total.withColumn("ratio", ratio).where((F.col("toxic") >= MIN_SHARE * sizes[1]) & (F.col("toxic") > 2 * prior * n) & (F.col("ratio") > chance))
     return [r.form for r in best.orderBy(F.desc("ratio"), "form").limit(SIGNS).collect()]
 
 
