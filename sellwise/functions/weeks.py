@@ -19,7 +19,7 @@ def is_valid_yearweek(c: str | Column, max_week: int = 53) -> Column:
         raise ValueError("max_week must lie in 1..99")
     x = _col(c)
     week = F.substring(x, 5, 2).try_cast("int")
-    return x.rlike(r"^[0-9]{6}$") & (week >= 1) & (week <= max_week)
+    return x.rlike(r"^[0-9]{6}\z") & (week >= 1) & (week <= max_week)
 
 
 def week_part(c: str | Column) -> Column:
@@ -47,4 +47,4 @@ def iso_week_end_seconds(c: str | Column) -> Column:
     iso_dow = ((F.dayofweek(jan4) + 5) % 7) + 1  # Monday 1 .. Sunday 7
     week1_monday = F.unix_date(jan4) - (iso_dow - 1)
     end_day = week1_monday + week * 7
-    return F.when(x.rlike(r"^[0-9]{6}$"), end_day.cast("long") * 86400)
+    return F.when(x.rlike(r"^[0-9]{6}\z"), end_day.cast("long") * 86400)
