@@ -139,23 +139,31 @@ def volume_with_mean(spark: SparkSession, base: str) -> DataFrame:
 
 
 def plan_attainment(spark: SparkSession, base: str) -> DataFrame:
-    """Per region, product group and year: weeks reported, total volume,
-    total target and attainment (volume over target, null for a zero
-    target), over rows with a valid year-week; unparsable numbers add
-    nothing."""
+    """Per region, product group and year: distinct weeks reported, total
+    volume, total target and attainment, over rows with a valid year-week;
+    unparsable numbers add nothing. Attainment is volume over target of the
+    rows that have both, null for a zero target."""
+    volume, target = F.col("volume"), F.col("target")
     rows = _volume(spark, base).where(is_valid_yearweek("yearweek")).select(
         "regionid",
         "productgroup",
-        year_part("yearweek").alias("year"),
+        "yearweek",
         parse_number("volume").alias("volume"),
         parse_number("target").alias("target"),
     )
-    totals = rows.groupBy("regionid", "productgroup", "year").agg(
+    weekly = rows.groupBy("regionid", "productgroup", "yearweek").agg(
+        F.sum(volume).alias("volume"),
+        F.sum(target).alias("target"),
+        F.sum(F.when(target.isNotNull(), volume)).alias("planned_volume"),
+        F.sum(F.when(volume.isNotNull(), target)).alias("met_target"),
+    )
+    totals = weekly.groupBy("regionid", "productgroup", year_part("yearweek").alias("year")).agg(
         F.count(F.lit(1)).alias("weeks"),
-        F.sum("volume").alias("volume"),
-        F.sum("target").alias("target"),
+        *[F.sum(c).alias(c) for c in ("volume", "target", "planned_volume", "met_target")],
+    )
+    return totals.withColumn("attainment", safe_divide("planned_volume", "met_target")).drop(
+        "planned_volume", "met_target"
     )
-    return totals.withColumn("attainment", safe_divide("volume", "target"))
 
 
 def volume_promotion_inner(spark: SparkSession, base: str) -> DataFrame:
@@ -269,11 +277,15 @@ FROM v JOIN m ON v.regionid IS NOT DISTINCT FROM m.regionid
 """
 
 PLAN_ATTAINMENT_SQL = f"""
-SELECT regionid, productgroup, substr(yearweek, 1, 4) AS year, count(*) AS weeks,
-       sum({num('volume')}) AS volume, sum({num('target')}) AS target,
-       CASE WHEN sum({num('target')}) <> 0 THEN sum({num('volume')}) / sum({num('target')}) END AS attainment
-FROM volume WHERE coalesce({valid_week('yearweek')}, false)
-GROUP BY regionid, productgroup, substr(yearweek, 1, 4)
+WITH parsed AS (
+  SELECT regionid, productgroup, yearweek, {num('volume')} AS v, {num('target')} AS t
+  FROM volume WHERE coalesce({valid_week('yearweek')}, false)
+)
+SELECT regionid, productgroup, substr(yearweek, 1, 4) AS year, count(DISTINCT yearweek) AS weeks,
+       sum(v) AS volume, sum(t) AS target,
+       CASE WHEN sum(t) FILTER (v IS NOT NULL) <> 0
+            THEN sum(v) FILTER (t IS NOT NULL) / sum(t) FILTER (v IS NOT NULL) END AS attainment
+FROM parsed GROUP BY regionid, productgroup, substr(yearweek, 1, 4)
 """
 
 VOLUME_PROMOTION_INNER_SQL = """
