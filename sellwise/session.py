@@ -69,6 +69,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right under ``path``, none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return sorted(f.getPath().getName() for f in found if f.isDirectory())
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's ``spark.sql.shuffle.partitions`` as a number (the
     default parallelism when it is not a plain number)."""
