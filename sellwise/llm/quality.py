@@ -79,14 +79,14 @@ def with_counts(docs: DataFrame) -> DataFrame:
 def _covered(windows: Column) -> Column:
     """How many words lie in windows that occur twice or more. Sorting brings
     equal windows together; then each repeated one covers up to three words."""
-    placed = F.array_sort(F.transform(windows, lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
+    placed = F.sort_array(F.transform(windows, lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
     marked = F.transform(
         F.arrays_zip(placed.alias("x"), F.concat(F.array(F.lit(None).cast("long")), placed["w"]).alias("before"), F.slice(placed["w"], 2, F.size(windows)).alias("after")),
         lambda s: F.when((s["x"]["w"] == s["before"]) | (s["x"]["w"] == s["after"]), s["x"]["i"]),
     )
     start = F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last"))
     return F.aggregate(
-        F.array_sort(F.filter(marked, lambda i: i.isNotNull())),
+        F.sort_array(F.filter(marked, lambda i: i.isNotNull())),
         start,
         lambda seen, i: F.struct((seen["n"] + F.least(F.lit(3), i - seen["last"])).alias("n"), i.alias("last")),
         lambda seen: seen["n"],
