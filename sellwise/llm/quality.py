@@ -48,13 +48,7 @@ def with_counts(docs: DataFrame) -> DataFrame:
     words = docs.select("doc_id", text.alias("text"), F.filter(F.split(text, _SPACE + "+"), lambda w: w != "").alias("words"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     common = F.transform(F.filter("words", lambda w: w.isin(_COMMON_FORMS)), lambda w: F.lower(w))
-    windows = F.when(
-        F.size("words") >= 3,
-        F.transform(
-            F.arrays_zip(F.col("words").alias("a"), F.slice("words", 2, F.size("words")).alias("b"), F.slice("words", 3, F.size("words")).alias("c")),
-            lambda w: F.xxhash64(w["a"], w["b"], w["c"]),
-        ),
-    ).otherwise(F.array().cast("array<long>"))
+    windows = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
     parts = words.select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
@@ -68,21 +62,24 @@ def with_counts(docs: DataFrame) -> DataFrame:
         ).cast("array<double>").alias("classes"),
         common.alias("common"),
     )
-    return parts.select(
+    # Sorting brings equal windows together.
+    placed = F.sort_array(F.transform("windows", lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
+    repeats = F.size(F.array_distinct("windows")) < F.size("windows")
+    return parts.withColumn("placed", F.when(repeats, placed)).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "n_words", "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.when(F.size(F.array_distinct("windows")) < F.size("windows"), _covered(F.col("windows"))).otherwise(0).cast("long").alias("n_repeat_words"),
+        F.coalesce(_covered("placed"), F.lit(0)).cast("long").alias("n_repeat_words"),
         "classes", "common",
     )
 
 
-def _covered(windows: Column) -> Column:
-    """How many words lie in windows that occur twice or more. Sorting brings
-    equal windows together; then each repeated one covers up to three words."""
-    placed = F.sort_array(F.transform(windows, lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
+def _covered(placed: str) -> Column:
+    """How many words lie in windows that occur twice or more: each repeated
+    one covers up to three words. ``placed`` holds windows and their positions,
+    sorted."""
     marked = F.transform(
-        F.arrays_zip(placed.alias("x"), F.concat(F.array(F.lit(None).cast("long")), placed["w"]).alias("before"), F.slice(placed["w"], 2, F.size(windows)).alias("after")),
-        lambda s: F.when((s["x"]["w"] == s["before"]) | (s["x"]["w"] == s["after"]), s["x"]["i"]),
+        placed,
+        lambda x, k: F.when((x["w"] == F.get(placed, k - 1)["w"]) | (x["w"] == F.get(placed, k + 1)["w"]), x["i"]),
     )
     start = F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last"))
     return F.aggregate(
