@@ -15,7 +15,7 @@ def csv_round_trip(spark: SparkSession, base: str, folder: str | None = None) ->
     back with every column as text."""
     folder = folder or fresh_path(spark, "volume-csv")
     csv.write_csv(read_table(spark, base, "volume"), folder, files=1)
-    return csv.read_csv(spark, folder)
+    return csv.read_csv(spark, folder, multiline=True)
 
 
 CSV_ROUND_TRIP_SQL = "SELECT * FROM volume"

@@ -33,6 +33,16 @@ def test_csv_round_trip_keeps_values(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(ODD_TEXT, key=repr)
 
 
+def test_csv_keeps_line_breaks_and_lone_nulls(spark, scratch):
+    texts = ["a\nb", "a\r\nb", "a\rb", "\n", "\r", "", None, "end\n", "a"]
+    for n, df in enumerate(
+        [spark.createDataFrame([(t, "x") for t in texts], "a string, b string"), spark.createDataFrame([(t,) for t in texts], "a string")]
+    ):
+        csv.write_csv(df, f"{scratch}/breaks{n}", files=1)
+        back = csv.read_csv(spark, f"{scratch}/breaks{n}", multiline=True)
+        assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
 def test_csv_overwrite_replaces(spark, scratch):
     df = spark.createDataFrame(ODD_TEXT, COLS)
     csv.write_csv(df, scratch + "/v")
@@ -124,6 +134,20 @@ def test_range_read_any_partitions(spark, small, database, parts):
     assert got.where(F.col("yearweek").isNull()).count() == source.where(F.col("yearweek").isNull()).count()
 
 
+def test_range_reads_take_bounds_from_the_column(spark, small, database):
+    source = read_table(spark, small, "forecast")
+    got = jdbc.read_jdbc_partitioned(spark, database, "forecast", 4, "idx", schema=FORECAST)
+    sizes = [len(rows) for rows in got.select("idx").rdd.glom().collect()]
+    assert len(sizes) == 4 and min(sizes) > 0
+    assert _same(got, source)
+    late = 'SELECT * FROM forecast WHERE "yearweek" >= 201800'
+    part = jdbc.read_jdbc_query(spark, database, late, FORECAST, partitions=4)
+    assert part.rdd.getNumPartitions() == 4
+    assert _same(part, source.where("yearweek >= 201800"))
+    none = jdbc.read_jdbc_query(spark, database, late + " AND 1 = 0", FORECAST, partitions=4)
+    assert none.count() == 0
+
+
 def test_parameter_resolution(spark):
     rows = [
         ("COMMON", "INTABLE", "forecast"),
