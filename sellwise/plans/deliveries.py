@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from sellwise.functions import is_valid_yearweek, iso_week_end_seconds
 from sellwise.operators import joins, latest, validation
 from sellwise.plans.sql_parts import num, valid_week
-from sellwise.session import fresh_path, path_exists, shuffle_partitions, work_dir
+from sellwise.session import fresh_path, path_exists, shuffle_partitions
 from sellwise.sources.tables import read_table
 
 KEY = list(validation.KEY)
@@ -82,32 +82,30 @@ def upsert(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of valid, typed deliveries into the current table stored
     at ``table``, partitioned by year-week.
 
-    Only the weeks the batch touches are read and rewritten: their stored
-    rows and the batch are reduced to the latest delivery per key, the result
-    is checkpointed to the shared folder (so the range sampling and the write
-    read it once computed, and the table is free to be overwritten), and
-    those week partitions are replaced. Because the merge
-    is a maximum, re-running a batch, or a merge interrupted half-way and
+    Only the weeks the batch touches are read and rewritten: their stored rows
+    and the batch are shuffled once, by ranges of week, region and account.
+    The latest delivery per key is then found and written where it lies, and
+    the new week partitions replace the old when all are written. Because the
+    merge is a maximum, re-running a batch, or a merge interrupted half-way and
     run again, gives the same table. Returns the whole current table.
     """
+    _merged(spark, table, batch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "yearweek"
+    ).parquet(table)
+    return read_current(spark, table)
+
+
+def _merged(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
+    """The new rows of the weeks that ``batch`` touches."""
     rows = batch.select(*KEY, "qty", "loaded_at")
-    weeks = [r[0] for r in rows.select("yearweek").distinct().collect()]
     current = read_current(spark, table)
     if current is not None:
+        weeks = [r[0] for r in rows.select("yearweek").distinct().collect()]
         rows = current.where(F.col("yearweek").isin(weeks)).unionByName(rows)
-    work_dir(spark)
-    merged = merge_deliveries(None, rows).checkpoint(eager=True)
-    # A fixed number of ranges: adaptive execution would merge a small
-    # batch into one task that then writes every week folder in turn.
-    ranges = shuffle_partitions(spark)
-    (
-        merged.repartitionByRange(ranges, "yearweek", "regionid", "accountid")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("yearweek")
-        .parquet(table)
-    )
-    return read_current(spark, table)
+    # A fixed number of ranges: adaptive execution would merge a small batch
+    # into one task that then writes every week folder in turn.
+    ranged = rows.repartitionByRange(shuffle_partitions(spark), "yearweek", "regionid", "accountid")
+    return latest.latest_per_key(ranged, KEY, ["loaded_at", "qty"])
 
 
 def sellout_upsert(spark: SparkSession, base: str) -> DataFrame:

@@ -67,6 +67,14 @@ def test_merge_is_order_free_and_idempotent(spark, scratch):
     assert results[0] == [("AC1", 9.0, _at(3)), ("AC2", 7.0, _at(0))]
 
 
+def test_merge_shuffles_rows_once(spark, scratch):
+    rows = _batch(spark, [("A01", "AC1", "P", "201601", "5", _at(0))])
+    table = scratch + "/once"
+    deliveries.upsert(spark, table, rows)
+    plan = deliveries._merged(spark, table, rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_upsert_rows_equal_distinct_valid_keys(spark, small):
     current = deliveries.sellout_upsert(spark, small)
     valid = validation.valid_deliveries(read_table(spark, small, "sellout"))
