@@ -39,8 +39,9 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and checkpoints.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
-    neither is set, creates a local folder and registers it as the checkpoint
-    folder, which is only right for single-machine runs.
+    neither is set, a session on one machine gets a local folder, which is
+    registered as the checkpoint folder; on a cluster that is an error, since
+    executors would not see each other's files.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
@@ -50,6 +51,8 @@ def work_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current.isDefined():
         return str(current.get()).rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="sellwise-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
