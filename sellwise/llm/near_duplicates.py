@@ -10,8 +10,10 @@ How hot groups stay small:
 
 * Documents with equal sets are one class, found by a partial aggregation.
 * A large bucket or cluster is dealt out in chunks that share a few members
-  (pivots). Members left outside their cluster's largest group are then
-  compared with every chunk, so a link between two chunks is not lost.
+  (pivots), which finds most links of a group of copies.
+* Links between two chunks are found by rare shingles: put in one order, rarest
+  first, two linked sets always share a member near their start. Pages that
+  have only a template in common share none there, so they never meet.
 
 Rows without text or words link with nothing. Rows without a ``doc_id`` are
 returned unlinked. Rows that repeat a ``doc_id`` count as one document, with
@@ -34,6 +36,8 @@ PERMUTATIONS = 60
 ROWS_PER_BAND = 5  # 24 bands: a pair at 0.8 is missed once in 14,000
 CHUNK = 64
 PIVOTS = 4
+BLOCK = 1000  # documents with one rare shingle that are compared at a time
+SLOTS = 1 << 18  # counters that tell rare shingles from common ones
 SLACK = 0.2  # five standard errors of a 120-value estimate near 0.8
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -143,13 +147,11 @@ def _links(ids: np.ndarray, label: np.ndarray) -> pa.RecordBatch:
 
 def _confirmed(percent: int, width: int):
     """Links rows of a group by their full sets. Rows that are already
-    connected need no comparison, nor do two rows that are not ``guest`` where
-    the group has guests."""
+    connected need no comparison."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "cell", 1 << 21):
-            ids, guest = table.column("doc_id").to_numpy(), table.column("guest").to_numpy(zero_copy_only=False)
-            cell = table.column("cell").to_numpy()
+            ids, cell = table.column("doc_id").to_numpy(), table.column("cell").to_numpy()
             sets = shingle_sets(table.column("text").to_pylist(), width)
             root = list(range(len(ids)))
 
@@ -161,11 +163,8 @@ def _confirmed(percent: int, width: int):
 
             bounds = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1], [True])))
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-                visited = guest[a:b].any()
                 for i in range(a + 1, b):
                     for j in range(a, i):
-                        if visited and not (guest[i] or guest[j]):
-                            continue
                         p, q = top(i), top(j)
                         if p != q and similar(sets[i], sets[j], percent):
                             root[max(p, q)] = min(p, q)
@@ -181,6 +180,114 @@ def _in_cells(rows: DataFrame, group: str, extra: list[str]) -> DataFrame:
     return cells.repartition(n, "cell").sortWithinPartitions("cell")
 
 
+def _tally(width: int):
+    """How many documents hold a shingle of each slot."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(SLOTS, dtype=np.int64)
+        for batch in batches:
+            for members in shingle_sets(batch.column("text").to_pylist(), width):
+                np.add.at(seen, members % np.uint64(SLOTS), 1)
+        slot = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(seen[slot])], ["slot", "n"])
+
+    return run
+
+
+def _rarest(usual: np.ndarray, percent: int, width: int):
+    """The rarest shingles of each document. Of two linked sets, the larger has
+    one of the smaller's ``first`` shingles among all that are returned here."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1000):
+                batch = whole.slice(at, 1000)
+                sets = shingle_sets(batch.column("text").to_pylist(), width)
+                size = np.array([len(s) for s in sets])
+                taken = size + percent * size // -100 + 1
+                first = size + 2 * percent * size // -(100 + percent) + 1
+                rare = [s[np.lexsort((s, usual[s % np.uint64(SLOTS)]))[:n]] for s, n in zip(sets, taken, strict=True)]
+                row = np.repeat(np.arange(len(sets)), [len(r) for r in rare])
+                place = np.concatenate([np.arange(len(r)) for r in rare])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.concatenate(rare).view(np.int64)),
+                        *(batch.column(c).take(pa.array(row)) for c in ("doc_id", "part")),
+                        pa.array(size[row]),
+                        pa.array(place),
+                        pa.array(place < first[row]),
+                    ],
+                    ["shingle", "doc_id", "part", "size", "place", "first"],
+                )
+
+    return run
+
+
+def _meetings(percent: int):
+    """Pairs of documents of different parts that may be linked, of each cell.
+    If its shingle is the first that two sets share, what follows in both must
+    suffice for a link."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "cell", 1 << 20):
+            cell, ids, part, size, place, block = (table.column(c).to_numpy() for c in ("cell", "doc_id", "part", "size", "place", "block"))
+            left_over = size - place
+            first = table.column("first").to_numpy(zero_copy_only=False)
+            within = table.column("within").to_numpy(zero_copy_only=False)
+            bounds = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1], [True])))
+            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                short = a + np.flatnonzero(first[a:b])
+                fits = (size[short, None] <= size[a:b]) & (percent * size[a:b] <= 100 * size[short, None]) & (part[short, None] != part[a:b])
+                most = np.minimum(left_over[short, None], left_over[a:b])
+                fits &= (100 + percent) * most >= percent * (size[short, None] + size[a:b])
+                if not within[a]:
+                    fits &= block[short, None] != block[a:b]
+                left, right = np.nonzero(fits)
+                left, right = ids[short[left]], ids[a + right]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right))], ["a", "b"])
+
+    return run
+
+
+def _linked(percent: int, width: int):
+    """The pairs whose full sets are linked."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1000):
+                batch = whole.slice(at, 1000)
+                left, right = (shingle_sets(batch.column(c).to_pylist(), width) for c in ("text_a", "text_b"))
+                kept = pa.array([similar(x, y, percent) for x, y in zip(left, right, strict=True)], pa.bool_())
+                yield batch.select(["a", "b"]).filter(kept)
+
+    return run
+
+
+def _links_between(crowd: DataFrame, percent: int, width: int) -> DataFrame:
+    """All links (a, b) between documents of ``crowd`` (doc_id, part, text) whose
+    ``part`` differs."""
+    n = shuffle_partitions(crowd.sparkSession)
+    usual = np.zeros(SLOTS, dtype=np.int64)
+    tally = crowd.select("text").mapInArrow(_tally(width), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    usual[tally.column("slot").to_numpy()] = tally.column("n").to_numpy()
+    rare = stage(crowd.mapInArrow(_rarest(usual, percent, width), "shingle long, doc_id long, part long, size long, place long, first boolean"), "rare-shingles")
+    shared = (
+        rare.groupBy("shingle")
+        .agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("part").alias("p"), F.max("part").alias("q"), F.max("first").alias("any"))
+        .where("p != q and any")
+        .select("shingle", "blocks")
+    )
+    dealt = rare.join(shared, "shingle").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    cells = dealt.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        F.xxhash64("shingle", F.least("block", "facing"), F.greatest("block", "facing")).alias("cell"),
+        "doc_id", "part", "size", "place", "first", "block", (F.col("block") == F.col("facing")).alias("within"),
+    )
+    pairs = cells.repartition(n, "cell").sortWithinPartitions("cell").mapInArrow(_meetings(percent), "a long, b long").distinct()
+    texts = crowd.select("doc_id", "text")
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return both.mapInArrow(_linked(percent, width), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (the least ``doc_id`` reachable
     by links) and ``kept`` (whether that is the document itself) for each
@@ -202,27 +309,21 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     maybe = _in_cells(near, "bucket", ["signature"]).mapInArrow(_alike(percent), "a long, b long")
     clusters = stage(components(maybe).withColumnRenamed("node", "doc_id"), "clusters")
 
-    held = stage(clusters.join(texts, "doc_id"), "cluster-texts")
-    dealt = stage(_dealt(clusters, "component"), "chunks")
-    cells = dealt.join(held.select("doc_id", "text"), "doc_id").withColumn("guest", F.lit(False))
-    check = _confirmed(percent, width)
-    links = stage(_in_cells(cells, "component", ["guest", "text"]).mapInArrow(check, "a long, b long"), "links")
+    crowded = buckets.join(buckets.groupBy("bucket").count().where(F.col("count") > CHUNK), "bucket").select(F.col("bucket").alias("place"), "doc_id")
+    large = clusters.groupBy("component").count().where(F.col("count") > CHUNK)
+    crowded = stage(crowded.union(clusters.join(large, "component").select("component", "doc_id")), "crowded")
+    held = stage(texts.join(clusters.select("doc_id").union(crowded.select("doc_id")).distinct(), "doc_id"), "cluster-texts")
+    cells = _dealt(clusters, "component").join(held, "doc_id")
+    links = stage(_in_cells(cells, "component", ["text"]).mapInArrow(_confirmed(percent, width), "a long, b long"), "links")
     found = components(links)
 
-    large = clusters.groupBy("component").agg(F.count("*").alias("n")).where(F.col("n") > CHUNK).select("component")
-    if not large.isEmpty():
-        group = clusters.join(large, "component").join(
-            found.select(F.col("node").alias("doc_id"), F.col("component").alias("part")), "doc_id", "left"
-        ).select("component", "doc_id", F.coalesce("part", "doc_id").alias("part"))
-        parts = group.groupBy("component", "part").agg(F.count("*").alias("n"))
-        main = parts.groupBy("component").agg(F.max_by("part", "n").alias("main"))
-        guests = group.join(main, "component").where("part != main").select("component", "doc_id")
-        places = dealt.join(large, "component").select("component", "chunk").distinct()
-        visits = guests.join(places, "component").select("component", "doc_id", "chunk", F.lit(True).alias("guest"))
-        hosts = dealt.join(guests.select("component").distinct(), "component", "left_semi").withColumn("guest", F.lit(False))
-        seats = visits.union(hosts.select(*visits.columns)).groupBy("component", "doc_id", "chunk").agg(F.max("guest").alias("guest"))
-        again = _in_cells(seats.join(held.select("doc_id", "text"), "doc_id"), "component", ["guest", "text"])
-        found = components(links.union(again.mapInArrow(check, "a long, b long")))
+    # Where a crowded place is not yet one group, links may be missing.
+    part = F.coalesce("component", "doc_id").alias("part")
+    parts = crowded.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("place", "doc_id", part)
+    mixed = parts.groupBy("place").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p != q").select("place")
+    crowd = stage(parts.join(mixed, "place").select("doc_id", "part").distinct(), "crowd")
+    if not crowd.isEmpty():
+        found = components(links.union(_links_between(crowd.join(held, "doc_id"), percent, width)))
 
     linked = classes.join(found.select(F.col("node").alias("head"), "component"), "head", "left")
     component = F.coalesce("component", "head")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from sellwise.llm import near_duplicates as module
 from sellwise.llm.near_duplicates import drop_near_duplicates, near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -54,6 +55,40 @@ def test_groups_match_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == _expected(rows, 4)
 
 
+def test_template_pages_are_not_compared_with_each_other(spark, monkeypatch):
+    """Made-up pages with 80 % of their shingles from one template, and a few copies."""
+    draw = random.Random(4)
+    template = " ".join(f"t{k}" for k in range(163))
+    own = [" ".join(f"p{k}x{j}" for j in range(37)) for k in range(600)]
+    rows = [(k, f"{template} {text}") for k, text in enumerate(own)]
+    copies = {700 + k: draw.randrange(600) for k in range(20)}
+    rows += [(k, rows[of][1] + f" end{k}") for k, of in copies.items()]
+    texts = []
+    cells, between = module._in_cells, module._linked
+
+    def counted(frame, *rest):
+        texts.append(frame.count())
+        return cells(frame, *rest)
+
+    pairs = spark.sparkContext.accumulator(0)
+
+    def counted_pairs(*settings):
+        compare = between(*settings)
+
+        def run(batches):
+            for batch in batches:
+                pairs.add(batch.num_rows)
+                yield from compare([batch])
+
+        return run
+
+    monkeypatch.setattr(module, "_in_cells", counted)
+    monkeypatch.setattr(module, "_linked", counted_pairs)
+    found = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=4).collect()}
+    assert found == {k: copies.get(k, k) for k, _ in rows}
+    assert texts[-1] < 2 * len(rows) and pairs.value < len(rows)
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b c d e f", 0, 9), (1, "a b c d e f", 1, 9), (None, "a b c d e f", 2, 9), (2, "A b c d e f", 3, 9), (3, None, 4, 9)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component int, n_shingles int")
