@@ -4,8 +4,10 @@ Three patterns find credentials whose surroundings or prefix give them away.
 Their values are labelled examples: from a bounded sample of each kind, a
 probabilistic automaton of the kind's format is inferred by merging the states
 of a prefix tree whose continuations are statistically compatible. Another one
-learns what other long strings look like. A string outside the patterns is a
-secret if an automaton of credentials explains it much better.
+learns what plain text looks like, from stretches without any string that could
+be a secret. A long string outside the patterns is a secret if an automaton of
+credentials explains it much better; paths and links read like plain text, as
+all punctuation counts as one symbol.
 
 Offsets count code points; ends are exclusive. Null texts count as empty. Rows
 are handled one by one, whatever their ids. Without labelled examples only the
@@ -56,6 +58,18 @@ def other_candidates(text: str, known: list[Span]) -> list[Span]:
     ]
 
 
+def plain_stretch(text: str, taken: list[Span]) -> list[Span]:
+    """The first ``_LONGEST`` characters, from a word on, of the longest piece
+    of text between the spans ``taken``; none if there are no words."""
+    edges = [0, *(x for s in sorted(taken, key=lambda s: s[1]) for x in s[1:3]), len(text)]
+    start, end = max(zip(edges[::2], edges[1::2], strict=True), key=lambda p: p[1] - p[0])
+    word = re.compile(r"[A-Za-z0-9]").search(text, start, max(start, end))
+    if not word:
+        return []
+    end = min(end, word.start() + _LONGEST)
+    return [("plain", word.start(), end, text[word.start() : end])]
+
+
 class Automaton:
     """A probabilistic automaton over character classes.
 
@@ -119,13 +133,14 @@ class Automaton:
                     self._next[into][symbol] = below
 
     def score(self, text: str) -> float:
-        """Log-likelihood for each character; unseen steps are rare, not impossible."""
+        """Log-likelihood for each character; unseen steps are rare, not
+        impossible, and lead back to the start."""
         state, total = 0, 0.0
         symbols = text.translate(_CLASS)[:_LONGEST]
         for symbol in symbols:
-            seen = self._seen[state] if state is not None else {}
+            seen = self._seen[state]
             total += math.log((seen.get(symbol, 0) + 0.1) / (sum(seen.values()) + 0.7))
-            state = self._next[state].get(symbol) if state is not None else None
+            state = self._next[state].get(symbol, 0)
         return total / max(1, len(symbols))
 
 
@@ -134,8 +149,8 @@ Model = dict[str, Automaton]
 
 def looks_secret(value: str, model: Model) -> bool:
     """Whether a credential format explains ``value`` better than other text."""
-    formats = [automaton.score(value) for kind, automaton in model.items() if kind != "other"]
-    return bool(formats) and max(formats) > (model["other"].score(value) if "other" in model else -math.inf) + _MARGIN
+    formats = [automaton.score(value) for kind, automaton in model.items() if kind != "plain"]
+    return bool(formats) and max(formats) > (model["plain"].score(value) if "plain" in model else -math.log(len(_SYMBOLS) + 2)) + _MARGIN
 
 
 def _find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +158,8 @@ def _find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for text in batch.column("text").to_pylist():
             known = known_spans(text or "")
-            found.append([dict(zip(("kind", "start", "end", "value"), s, strict=True)) for s in known + other_candidates(text or "", known)])
+            spans = known + other_candidates(text or "", known)
+            found.append([dict(zip(("kind", "start", "end", "value"), s, strict=True)) for s in spans + plain_stretch(text or "", spans)])
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, _FOUND)], ["doc_id", "found"])
 
 
@@ -152,7 +168,7 @@ _FOUND = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end
 
 def candidates(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``found``: known spans, and other strings of kind ``format``
-    that are yet to be judged."""
+    that are yet to be judged, and a stretch of kind ``plain``."""
     schema = "doc_id long, found array<struct<kind string, start long, end long, value string>>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_find, schema)
 
@@ -162,17 +178,17 @@ def learn_formats(found: DataFrame) -> Model:
     of each kind, taken by hash."""
     values = found.select(F.explode("found").alias("s")).select("s.kind", "s.value").distinct()
     model = {}
-    for kind in KINDS:
+    for kind in [*KINDS[:3], "plain"]:
         some = values.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(SAMPLE).collect()
         if some:
-            model["other" if kind == "format" else kind] = Automaton([r.value for r in some])
+            model[kind] = Automaton([r.value for r in some])
     return model
 
 
 def _judge(model: Model):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = [[s for s in row if s["kind"] != "format" or looks_secret(s["value"], model)] for row in batch.column("found").to_pylist()]
+            kept = [[s for s in row if s["kind"] in KINDS[:3] or s["kind"] == "format" and looks_secret(s["value"], model)] for row in batch.column("found").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(kept, _FOUND)], ["doc_id", "found"])
 
     return run
