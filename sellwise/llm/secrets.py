@@ -6,8 +6,9 @@ probabilistic automaton of the kind's format is inferred by merging the states
 of a prefix tree whose continuations are statistically compatible. Another one
 learns what plain text looks like, from stretches without any string that could
 be a secret. A long string outside the patterns is a secret if an automaton of
-credentials explains it much better; paths and links read like plain text, as
-all punctuation counts as one symbol.
+credentials explains any stretch of it much better, so a path or query string
+around a token does not hide it. Paths and links read like plain text, as all
+punctuation counts as one symbol.
 
 Offsets count code points; ends are exclusive. Null texts count as empty. Rows
 are handled one by one, whatever their ids. Without labelled examples only the
@@ -21,6 +22,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +38,8 @@ _OTHER = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 _SYMBOLS = [("0123456789", "9"), ("abcdef", "a"), ("ghijklmnopqrstuvwxyz", "g"), ("ABCDEF", "A"), ("GHIJKLMNOPQRSTUVWXYZ", "G")]
 _CLASS = defaultdict(lambda: "-", {ord(c): to for letters, to in _SYMBOLS for c in letters})
 _END = "$"
-_LONGEST = 64  # characters of a string that are scored
+_LONGEST = 64  # characters of an example that are learned
+_SHORTEST = 20  # characters of a stretch that can be a secret
 _MARGIN = 0.5  # nats a character by which a credential format must win
 
 Span = tuple[str, int, int, str]
@@ -80,6 +83,7 @@ class Automaton:
     def __init__(self, examples: list[str], alpha: float = 0.05) -> None:
         self._seen: list[dict[str, int]] = [defaultdict(int)]
         self._next: list[dict[str, int]] = [{}]
+        self._step: dict[tuple[int, str], tuple[float, int]] = {}
         self._bound = math.sqrt(0.5 * math.log(2 / alpha))
         for example in examples:
             state = 0
@@ -132,25 +136,47 @@ class Automaton:
                 else:
                     self._next[into][symbol] = below
 
-    def score(self, text: str) -> float:
-        """Log-likelihood for each character; unseen steps are rare, not
+    def steps(self, text: str) -> np.ndarray:
+        """Log-likelihood of each character; unseen steps are rare, not
         impossible, and lead back to the start."""
-        state, total = 0, 0.0
-        symbols = text.translate(_CLASS)[:_LONGEST]
-        for symbol in symbols:
-            seen = self._seen[state]
-            total += math.log((seen.get(symbol, 0) + 0.1) / (sum(seen.values()) + 0.7))
+        state, found = 0, []
+        for symbol in text.translate(_CLASS):
+            if (state, symbol) not in self._step:
+                seen = self._seen[state]
+                self._step[state, symbol] = math.log((seen.get(symbol, 0) + 0.1) / (sum(seen.values()) + 0.7)), self._next[state].get(symbol, 0)
+            value, state = self._step[state, symbol]
+            found.append(value)
+        return np.array(found)
+
+    def strange(self, text: str) -> np.ndarray:
+        """Whether each character is a step that no example took."""
+        state, found = 0, []
+        for symbol in text.translate(_CLASS):
+            found.append(not self._seen[state].get(symbol))
             state = self._next[state].get(symbol, 0)
-        return total / max(1, len(symbols))
+        return np.array(found, dtype=bool)
+
+    def score(self, text: str) -> float:
+        """Mean log-likelihood of the characters."""
+        return float(self.steps(text).sum()) / max(1, len(text))
 
 
 Model = dict[str, Automaton]
 
 
 def looks_secret(value: str, model: Model) -> bool:
-    """Whether a credential format explains ``value`` better than other text."""
-    formats = [automaton.score(value) for kind, automaton in model.items() if kind != "plain"]
-    return bool(formats) and max(formats) > (model["plain"].score(value) if "plain" in model else -math.log(len(_SYMBOLS) + 2)) + _MARGIN
+    """Whether a credential format explains a stretch of ``value`` better than
+    plain text does. No step of the stretch may be new to the format, or digits
+    of dates would make up for the words between them."""
+    plain = model["plain"].steps(value) if "plain" in model else np.full(len(value), -math.log(len(_SYMBOLS) + 2))
+    for kind, automaton in model.items():
+        if kind != "plain":
+            each = automaton.steps(value) - plain - _MARGIN
+            each[automaton.strange(value)] = -20.0 * len(value)
+            gain = np.concatenate(([0.0], np.cumsum(each)))
+            if (gain[_SHORTEST:] > np.minimum.accumulate(gain)[: max(0, len(gain) - _SHORTEST)]).any():
+                return True
+    return False
 
 
 def _find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
