@@ -2,7 +2,7 @@
 
 Basic counts come first: words, symbols, repeated lines and words in repeated
 three-word windows. Then a document's two histograms, of character classes and
-of common words, are compared with those of each language by Jensen-Shannon
+of common words (all others share a bin), are compared with those of each language by Jensen-Shannon
 distance. The language that is nearest counts, so a wrong or missing language
 tag does no harm. A document far from all languages is not kept. Histograms of
 few words say little, so short documents are judged by the basic counts alone.
@@ -22,9 +22,9 @@ from sellwise.llm.common import read, stage
 
 MIN_WORDS = 50
 MIN_JUDGED = 100  # words below which histograms are not compared
-MIN_COMMON = 10  # common words below which their histogram is not compared
+MIN_COMMON = 10  # common words below which a document does not tell a language's shares
 FARTHEST_CLASSES = 0.3
-FARTHEST_WORDS = 0.75
+FARTHEST_WORDS = 0.28  # of labelled documents, 1 good one in 2,931 is farther, and 5 bad ones in 262 are nearer
 _SPACE = r"[\x20\x09-\x0D]"
 
 #: Character classes besides white space, as patterns.
@@ -121,18 +121,20 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counted = stage(with_counts(docs).withColumn("base_failed", failed).withColumn("language", _language()), "counts")
-    judged = counted.where((F.size("common") >= MIN_COMMON) & (F.col("n_words") >= MIN_JUDGED) & ~F.col("base_failed"))
+    judged = counted.where((F.col("n_words") >= MIN_JUDGED) & ~F.col("base_failed"))
+    usable = F.size("common") >= MIN_COMMON
 
     # A language's shares are the mean of those of its documents: at most one
     # row for each language, and one for each of its words.
     each = [F.avg(F.element_at(_shares(F.col("classes")), k + 1)) for k in range(len(CLASSES) + 1)]
-    languages = judged.groupBy("language").agg(F.count("*").alias("n"), F.array(*each).alias("classes")).orderBy("language").collect()
-    found = judged.select("row", "language", F.size("common").alias("total"), F.explode("common").alias("word"))
+    other = F.avg(1 - F.size("common") / F.col("n_words"))
+    languages = judged.where(usable).groupBy("language").agg(F.count("*").alias("n"), F.array(*each).alias("classes"), other.alias("other")).orderBy("language").collect()
+    found = judged.select("row", "language", F.col("n_words").alias("total"), usable.alias("usable"), F.explode("common").alias("word"))
     shares = stage(
-        found.groupBy("row", "language", "total", "word").agg(F.count("*").alias("n")).select("row", "language", "word", (F.col("n") / F.col("total")).alias("p")), "shares"
+        found.groupBy("row", "language", "total", "usable", "word").agg(F.count("*").alias("n")).select("row", "language", "usable", "word", (F.col("n") / F.col("total")).alias("p")), "shares"
     )
     size = {r.language: r.n for r in languages}
-    usual = {(r.language, r.word): r.p / size[r.language] for r in shares.groupBy("language", "word").agg(F.sum("p").alias("p")).collect()}
+    usual = {(r.language, r.word): r.p / size[r.language] for r in shares.where("usable").groupBy("language", "word").agg(F.sum("p").alias("p")).collect()}
     if not languages:
         far = counted.withColumn("word_distance", F.lit(None).cast("double")).withColumn("class_distance", F.lit(None).cast("double"))
     else:
@@ -141,13 +143,19 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         )
         # A word that a document lacks adds its share in the language.
         by_word = shares.join(F.broadcast(table), "word").groupBy("row").agg(
-            F.least(*[_distance(1 + F.sum(_divergence(F.col("p"), F.col(f"q_{name}")) - F.col(f"q_{name}"))) for name in size], F.lit(1.0)).alias("word_distance")
+            *[F.sum(_divergence(F.col("p"), F.col(f"q_{name}")) - F.col(f"q_{name}")).alias(f"d_{name}") for name in size]
         )
+        others = 1 - F.size("common") / F.col("n_words") + 1e-6
+        by_rest = [
+            _distance(1 - r.other + F.coalesce(f"d_{r.language}", F.lit(0.0)) + _divergence(others, F.lit(r.other + 1e-6))) for r in languages
+        ]
+        compared = (F.col("n_words") >= MIN_JUDGED) & ~F.col("base_failed")
         own = _shares(F.col("classes"))
         by_class = [
             _distance(F.aggregate(F.zip_with(own, F.array(*map(F.lit, r.classes)), _divergence), F.lit(0.0), lambda a, b: a + b)) for r in languages
         ]
         far = counted.withColumn("class_distance", F.least(*by_class, F.lit(1.0))).join(by_word, "row", "left")
+        far = far.withColumn("word_distance", F.when(compared, F.least(*by_rest, F.lit(1.0))))
     near = (F.coalesce("class_distance", F.lit(0.0)) <= FARTHEST_CLASSES) & (F.coalesce("word_distance", F.lit(0.0)) <= FARTHEST_WORDS)
     return far.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

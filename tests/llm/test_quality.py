@@ -31,5 +31,13 @@ def test_counts_equal_plain_python(spark):
     assert [k for k in rows if rows[k].kept] == [k for k in rows if TEXTS[k] == PROSE]
 
 
+def test_long_text_without_common_words_is_not_kept(spark):
+    """Made-up junk next to made-up prose."""
+    prose = [" ".join(f"the cat of house{k}x{j} is in word{j}" for j in range(30)) for k in range(20)]
+    junk = [" ".join(f"word{k}x{j}" for j in range(n)) for k, n in enumerate((120, 3000))]
+    docs = spark.createDataFrame(list(enumerate(prose + junk)), "doc_id long, text string")
+    assert {r.doc_id for r in judge_quality(docs).collect() if r.kept} == set(range(20))
+
+
 def test_no_rows(spark):
     assert judge_quality(spark.createDataFrame([], "doc_id long, text string")).count() == 0
