@@ -5,7 +5,7 @@ elements have no content, and scripts and styles are raw text. Hidden elements
 are left out. Then the tree is rendered: white space collapses except in
 ``pre``, blocks stand on lines of their own, paragraphs and headings have an
 empty line between them, list items are marked and indented, and table cells
-are padded so that columns line up.
+are padded so that columns line up; cells of several lines stand below each other.
 
 Null and empty pages give an empty text. Broken markup never fails: unknown end
 tags are ignored and open elements end with the page.
@@ -90,24 +90,75 @@ def parse(page: str) -> Element:
     return root
 
 
+def _holds(element: Element, tags: set[str]) -> bool:
+    """Whether a visible element with one of ``tags`` is inside, nested tables aside."""
+    return any(
+        isinstance(p, Element) and not p.hidden and (p.tag in tags or p.tag != "table" and _holds(p, tags)) for p in element.parts
+    )
+
+
+def _cell(element: Element) -> str:
+    """The text of a cell: one line, unless it holds blocks."""
+    text = _tidy(render(element)).strip()
+    return text if "\n" in text and _holds(element, _BLOCKS | _SPACED) else " ".join(text.split())
+
+
+def _cells(row: Element) -> list[str]:
+    """The text of each cell of a row, also of cells inside other elements.
+    What stands between cells is a cell of its own."""
+    cells: list[str] = []
+    loose = Element("td")
+
+    def close() -> None:
+        if text := _cell(loose):
+            cells.append(text)
+        loose.parts = []
+
+    for part in row.parts:
+        if isinstance(part, str) or part.hidden:
+            loose.parts.append(part)
+        elif part.tag in ("td", "th"):
+            close()
+            cells.append(_cell(part))
+        elif part.tag != "table" and _holds(part, {"td", "th"}):
+            close()
+            cells += _cells(part)
+        else:
+            loose.parts.append(part)
+    close()
+    return cells
+
+
 def _rows(table: Element) -> list[list[str]]:
-    rows = []
+    rows: list[list[str]] = []
     for part in table.parts:
-        if isinstance(part, Element) and not part.hidden:
-            if part.tag == "tr":
-                rows.append([" ".join(render(c).split()) for c in part.parts if isinstance(c, Element) and c.tag in ("td", "th") and not c.hidden])
-            elif part.tag in ("thead", "tbody", "tfoot"):
-                rows += _rows(part)
-            else:
-                rows.append([" ".join(render(part).split())])
-        elif isinstance(part, str) and part.strip():
+        if isinstance(part, str):
             rows.append([" ".join(part.split())])
+        elif part.hidden:
+            continue
+        elif part.tag != "tr" and part.tag != "table" and _holds(part, {"tr"}):
+            rows += _rows(part)
+        elif part.tag == "tr" or part.tag != "table" and _holds(part, {"td", "th"}):
+            rows.append(_cells(part))
+        else:
+            whole = Element("td")
+            whole.parts = [part]
+            rows.append([_cell(whole)])
     return [row for row in rows if any(row)]
 
 
 def _aligned(rows: list[list[str]]) -> str:
-    widths = [max(len(row[k]) for row in rows if k < len(row)) for k in range(max(map(len, rows), default=0))]
-    return "\n".join("  ".join(cell.ljust(width) for cell, width in zip(row, widths, strict=False)).rstrip() for row in rows)
+    """Cells of one line side by side in columns. A row with a cell of several
+    lines is laid out cell by cell, one below the other."""
+    level = [row for row in rows if not any("\n" in cell for cell in row)]
+    widths = [max(len(row[k]) for row in level if k < len(row)) for k in range(max(map(len, level), default=0))]
+    lines = []
+    for row in rows:
+        if any("\n" in cell for cell in row):
+            lines.append("\n" + "\n\n".join(cell for cell in row if cell) + "\n")
+        else:
+            lines.append("  ".join(cell.ljust(width) for cell, width in zip(row, widths, strict=False)).rstrip())
+    return "\n".join(lines)
 
 
 def render(element: Element, kept: bool = False) -> str:

@@ -12,6 +12,15 @@ def test_layout():
     assert page_text("a<div hidden>b</div><span style='display: none'>c</span><!-- d -->e") == "ae"
 
 
+def test_tables_keep_all_visible_text():
+    assert page_text("<table><tr>loose<td>a</td></tr></table>") == "loose  a"
+    assert page_text("<table><tr><form><td>a</td><td>b</td></form></tr></table>") == "a  b"
+    assert page_text("<table><form><tr><td>a</td></tr><tr><td>b</td></tr></form></table>") == "a\nb"
+    assert page_text("<table><tr><td>a<br>b <b> c</b><td>d</table>") == "a b c  d"
+    page = "<table><tr><td><h1>Title</h1><p>one</p><ul><li>x<li>y</ul></td><td>side</td></tr><tr><td>a<td>b</table>"
+    assert page_text(page) == "Title\n\none\n\n- x\n- y\n\nside\n\na  b"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "</p></div>x", "<p", "<b>" * 5000 + "deep", "<td>cell", "a < b > c", "<!-- open"]
     found = spark.createDataFrame([(p,) for p in pages], "html string").select(visible_text("html").alias("t")).collect()
