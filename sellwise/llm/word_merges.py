@@ -10,7 +10,7 @@ all places where it stands, over the distinct words of its texts:
    together, and the pairs that this makes join the lists of their places.
 3. The ids of each text are gathered from those of its parts.
 
-The work needs no shuffle. A block ends with the batch that fills
+The work needs no shuffle. A block ends with the rows that fill
 ``_BLOCK_BYTES``, so the size of a partition does not matter.
 
 A null text counts as empty and has no ids. Rows are handled one by one, so
@@ -36,7 +36,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from sellwise.llm.common import read
 from sellwise.llm.tokens import VOCABULARY, tokenizer_file
 
-_BLOCK_BYTES = 32_000_000
+_BLOCK_BYTES = 12_000_000
 _ROWS_OUT = 500
 _SPECIAL = range(0xF8, 0x100)  # bytes that no UTF-8 text holds stand for special tokens
 
@@ -201,13 +201,15 @@ def _encode(definition: str, special: bool):
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Batches together, as long as they hold few bytes."""
-    held: list[pa.RecordBatch] = []
+    """The rows of all batches, in tables that hold few bytes."""
+    held, size = [], 0
     for batch in batches:
-        held.append(batch)
-        if sum(b.nbytes for b in held) >= _BLOCK_BYTES:
-            yield pa.Table.from_batches(held)
-            held = []
+        for k in range(0, batch.num_rows, _ROWS_OUT):
+            held.append(batch.slice(k, _ROWS_OUT))
+            size += held[-1].nbytes
+            if size >= _BLOCK_BYTES:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
     if held:
         yield pa.Table.from_batches(held)
 
