@@ -36,7 +36,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from sellwise.llm.common import read
 from sellwise.llm.tokens import VOCABULARY, tokenizer_file
 
-_BLOCK_BYTES = 12_000_000
+_BLOCK_BYTES = 5_000_000
 _ROWS_OUT = 500
 _SPECIAL = range(0xF8, 0x100)  # bytes that no UTF-8 text holds stand for special tokens
 
@@ -100,7 +100,7 @@ class PairIndexEncoder:
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Place of each pair in the order of merges, -1 for none."""
-        keys = left * self._size + right
+        keys = left.astype(np.int64) * self._size + right
         at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
         return np.where((self._keys[at] == keys) & (left >= 0) & (right >= 0), self._order[at], -1)
 
@@ -118,9 +118,9 @@ class PairIndexEncoder:
         n = len(codes)
         ends = np.cumsum(np.fromiter(map(len, words), dtype=np.int64, count=len(words)))
         # Place n stands before the first and after the last symbol of each word.
-        symbol = np.append(self._within[codes], -1)
+        symbol = np.append(self._within[codes], -1).astype(np.int32)
         symbol[ends - 1] = self._last[codes[ends - 1]]
-        after, before = np.append(np.arange(1, n + 1), n), np.append(np.arange(-1, n - 1), n)
+        after, before = (np.append(np.arange(k, n + k, dtype=np.int32), np.int32(n)) for k in (1, -1))
         after[ends - 1] = n
         before[np.concatenate(([0], ends[:-1]))[: len(ends)]] = n
         self._merge(symbol, after, before)
@@ -145,7 +145,7 @@ class PairIndexEncoder:
                     heapq.heappush(waiting, rank)
                 places[rank].append(at[begin:end])
 
-        enter(np.arange(len(symbol)))
+        enter(np.arange(len(symbol), dtype=np.int32))
         while waiting:
             rank = heapq.heappop(waiting)
             at = np.concatenate(places.pop(rank))
