@@ -27,6 +27,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,8 @@ from sellwise.llm.word_merges import byte_characters, gather
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
-_BLOCK_CHARS = 12_000_000
+_BLOCK_CHARS = 5_000_000
+_AT_ONCE = 20_000
 _ROWS_OUT = 500
 _CUT = re.compile(r"(?<=\S)(?= )")
 _SHIFT = 20  # ids of side B take fewer bits
@@ -74,9 +76,12 @@ class _Side:
         self.lengths = np.array([len(t) for t in tokens])
 
     def flat(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = self.encode(parts)
-        counts = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        return np.fromiter((i for some in ids for i in some), dtype=np.int64, count=int(counts.sum())), counts
+        counts, flat = np.empty(len(parts), dtype=np.int64), [np.empty(0, dtype=np.int64)]
+        for k in range(0, len(parts), _AT_ONCE):
+            ids = self.encode(parts[k : k + _AT_ONCE])
+            counts[k : k + _AT_ONCE] = [len(some) for some in ids]
+            flat.append(np.fromiter(chain.from_iterable(ids), dtype=np.int64))
+        return np.concatenate(flat), counts
 
     def spelled(self, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
         """The bytes that the ids of each part stand for."""
