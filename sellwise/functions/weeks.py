@@ -32,6 +32,26 @@ def year_part(c: str | Column) -> Column:
     return F.substring(_col(c), 1, 4)
 
 
+def _week1_monday(year: Column) -> Column:
+    """Day number of the Monday of ISO week 1: the week that holds January 4."""
+    jan4 = F.make_date(year, F.lit(1), F.lit(4))
+    iso_dow = ((F.dayofweek(jan4) + 5) % 7) + 1  # Monday 1 .. Sunday 7
+    return F.unix_date(jan4) - (iso_dow - 1)
+
+
+def week_number(c: str | Column) -> Column:
+    """Number of an existing ISO 8601 week, counted without a break across year
+    ends; null for other text. Week 53 exists in long years only."""
+    x = _col(c)
+    year = year_part(x).try_cast("int")
+    week = week_part(x).try_cast("int")
+    monday = _week1_monday(year)
+    # Year 9999 has no following year to measure it by; it is a short one.
+    long_year = _week1_monday(F.least(year + 1, F.lit(9999))) - monday > 364
+    exists = is_valid_yearweek(x) & ((week <= 52) | long_year)
+    return F.when(exists, F.floor((monday + (week - 1) * 7) / 7).cast("int"))
+
+
 def iso_week_end_seconds(c: str | Column) -> Column:
     """Seconds since the epoch of 00:00 UTC on the Monday after ISO week YYYY-WW.
 
@@ -43,8 +63,5 @@ def iso_week_end_seconds(c: str | Column) -> Column:
     x = _col(c)
     year = F.substring(x, 1, 4).try_cast("int")
     week = F.substring(x, 5, 2).try_cast("int")
-    jan4 = F.make_date(year, F.lit(1), F.lit(4))
-    iso_dow = ((F.dayofweek(jan4) + 5) % 7) + 1  # Monday 1 .. Sunday 7
-    week1_monday = F.unix_date(jan4) - (iso_dow - 1)
-    end_day = week1_monday + week * 7
+    end_day = _week1_monday(year) + week * 7
     return F.when(x.rlike(r"^[0-9]{6}\z"), end_day.cast("long") * 86400)

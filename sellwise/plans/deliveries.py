@@ -187,19 +187,19 @@ def region_weekly_totals(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-_VALID = f"""
+VALID_DELIVERIES_SQL = f"""
 SELECT regionid, accountid, product, yearweek, {num('qty')} AS qty, loaded_at FROM sellout
 WHERE regionid IS NOT NULL AND accountid IS NOT NULL AND product IS NOT NULL
   AND coalesce({valid_week('yearweek')}, false) AND {num('qty')} IS NOT NULL
 """
 
-SELLOUT_LOAD_SQL = _VALID
+SELLOUT_LOAD_SQL = VALID_DELIVERIES_SQL
 
 SELLOUT_UPSERT_SQL = f"""
 SELECT regionid, accountid, product, yearweek, qty, loaded_at FROM (
   SELECT *, row_number() OVER (PARTITION BY regionid, accountid, product, yearweek
                                ORDER BY loaded_at DESC, qty DESC) AS rn
-  FROM ({_VALID}))
+  FROM ({VALID_DELIVERIES_SQL}))
 WHERE rn = 1
 """
 
@@ -208,7 +208,7 @@ SELECT regionid, accountid, product, yearweek, count(*) AS deliveries,
        count(DISTINCT qty) AS distinct_qty,
        min(loaded_at) AS first_loaded_at, arg_min(qty, (loaded_at, qty)) AS first_qty,
        max(loaded_at) AS last_loaded_at, arg_max(qty, (loaded_at, qty)) AS last_qty
-FROM ({_VALID}) GROUP BY regionid, accountid, product, yearweek HAVING count(*) >= 2
+FROM ({VALID_DELIVERIES_SQL}) GROUP BY regionid, accountid, product, yearweek HAVING count(*) >= 2
 """
 
 DELIVERY_LAG_PROFILE_SQL = f"""
@@ -235,7 +235,7 @@ SELECT regionid, count(*) AS deliveries,
              - CAST(isodow(make_date(CAST(substr(yearweek, 1, 4) AS INTEGER), 1, 4)) - 1 AS INTEGER)
              + 7 * CAST(substr(yearweek, 5, 2) AS INTEGER))::TIMESTAMP)) / 86400000000.0 > 7) AS DOUBLE)
          / count(*) AS late_share
-FROM ({_VALID}) GROUP BY regionid
+FROM ({VALID_DELIVERIES_SQL}) GROUP BY regionid
 """
 
 REGION_WEEKLY_TOTALS_SQL = f"""

@@ -27,3 +27,12 @@ def round_half_up(expr: str, digits: int) -> str:
     return (
         f"CAST(round(CAST(CAST(CAST({expr} AS DOUBLE) AS VARCHAR) AS DECIMAL(38, 12)), {digits}) AS DOUBLE)"
     )
+
+
+def week_number(col: str) -> str:
+    """SQL for the number of the existing ISO week ``col``, counted without a
+    break across year ends, or NULL."""
+    year = f"CAST(substr({col}, 1, 4) AS INTEGER)"
+    monday = f"(date_trunc('week', make_date({year}, 1, 4))::DATE + 7 * (CAST(substr({col}, 5, 2) AS INTEGER) - 1))::DATE"
+    exists = f"CASE WHEN {valid_week(col)} THEN isoyear({monday}) = {year} ELSE false END"
+    return f"(CASE WHEN {exists} THEN CAST(floor(date_diff('day', DATE '1970-01-01', {monday}) / 7.0) AS INTEGER) END)"
