@@ -2,6 +2,7 @@
 year-week handling. Everything here returns a ``Column`` and stays inside the
 JVM, so it takes part in whole-stage code generation."""
 
+from sellwise.functions.keys import fold_key
 from sellwise.functions.numbers import (
     NUMBER_PATTERN,
     half_up,
@@ -19,6 +20,7 @@ from sellwise.functions.weeks import (
 )
 
 __all__ = [
+    "fold_key",
     "NUMBER_PATTERN",
     "half_up",
     "is_number_text",

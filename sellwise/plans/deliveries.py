@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sellwise.functions import is_valid_yearweek, iso_week_end_seconds
+from sellwise.functions import fold_key, is_valid_yearweek, iso_week_end_seconds
 from sellwise.operators import joins, latest, validation
 from sellwise.plans.sql_parts import num, valid_week
 from sellwise.session import fresh_path, path_exists, shuffle_partitions
@@ -124,6 +124,28 @@ def current_sellout(
     return merge_deliveries(None, valid, partition_by)
 
 
+def rescued_deliveries(sellout: DataFrame, master: DataFrame) -> DataFrame:
+    """Deliveries that only a misspelt key kept from joining the current sell-out.
+
+    Region, product and year-week are folded (character width, case, white space;
+    hyphens in the week). A row is returned if that changed one of them, the folded row
+    is valid and its region is in ``master`` as stored. Keys as delivered stay in
+    ``raw_`` columns; repeated rows stay."""
+    keys = {"regionid": fold_key("regionid"), "product": fold_key("product"), "yearweek": fold_key("yearweek", drop="-")}
+    folded = sellout.select("accountid", "qty", "loaded_at", *[F.col(k).alias(f"raw_{k}") for k in keys], *[v.alias(k) for k, v in keys.items()])
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"raw_{k}"))
+    valid = validation.valid_deliveries(folded.where(~same))
+    known = joins.join_lookup(valid, master.select("regionid").distinct(), ["regionid"], "left_semi")
+    return known.select("regionid", "accountid", "product", "yearweek", "qty", "loaded_at", *[f"raw_{k}" for k in keys])
+
+
+def sellout_key_rescue(spark: SparkSession, base: str) -> DataFrame:
+    """Sell-out deliveries that are usable once their keys are spelt right."""
+    return rescued_deliveries(read_table(spark, base, "sellout"), read_table(spark, base, "region_master"))
+
+
 def restatement_audit(spark: SparkSession, base: str) -> DataFrame:
     """Keys delivered more than once, with their first and current quantity."""
     valid = validation.valid_deliveries(read_table(spark, base, "sellout"))
@@ -203,6 +225,25 @@ SELECT regionid, accountid, product, yearweek, qty, loaded_at FROM (
 WHERE rn = 1
 """
 
+_WIDE = "".join(chr(c) for c in range(0xFF01, 0xFF5F)) + "abcdefghijklmnopqrstuvwxyz"
+_NARROW = "".join(chr(c) for c in range(0x21, 0x7F)).upper() + "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def _folded_sql(column: str) -> str:
+    narrow = _NARROW.replace("'", "''")
+    return f"nullif(regexp_replace(translate({column}, '{_WIDE}', '{narrow}'), '[\\s\\v\\pZ\\x{{85}}]', '', 'g'), '')"
+
+
+SELLOUT_KEY_RESCUE_SQL = f"""
+WITH f AS (SELECT {_folded_sql('regionid')} AS regionid, accountid, {_folded_sql('product')} AS product,
+                  nullif(replace({_folded_sql('yearweek')}, '-', ''), '') AS yearweek, {num('qty')} AS qty, loaded_at,
+                  regionid AS raw_regionid, product AS raw_product, yearweek AS raw_yearweek FROM sellout)
+SELECT * FROM f
+WHERE (regionid IS DISTINCT FROM raw_regionid OR product IS DISTINCT FROM raw_product OR yearweek IS DISTINCT FROM raw_yearweek)
+  AND accountid IS NOT NULL AND product IS NOT NULL AND coalesce({valid_week('yearweek')}, false) AND qty IS NOT NULL
+  AND regionid IN (SELECT regionid FROM region_master)
+"""
+
 RESTATEMENT_AUDIT_SQL = f"""
 SELECT regionid, accountid, product, yearweek, count(*) AS deliveries,
        count(DISTINCT qty) AS distinct_qty,
