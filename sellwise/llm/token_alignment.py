@@ -43,8 +43,8 @@ from sellwise.llm.word_merges import byte_characters, gather
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
-_BLOCK_CHARS = 5_000_000
-_AT_ONCE = 20_000
+_BLOCK_CHARS = 2_500_000
+_AT_ONCE = 5_000
 _ROWS_OUT = 500
 _CUT = re.compile(r"(?<=\S)(?= )")
 _SHIFT = 20  # ids of side B take fewer bits
