@@ -6,6 +6,8 @@ import pytest
 
 from sellwise.__main__ import JOBS, main
 from sellwise.plans import volume
+from sellwise.sources import jdbc
+from sellwise.sources.tables import FORECAST, read_table
 
 
 def test_cli_writes_the_job_result(spark, small, scratch):
@@ -19,3 +21,26 @@ def test_cli_rejects_unknown_jobs():
     with pytest.raises(SystemExit):
         main(["no_such_job", "--base", "x", "--show", "1"])
     assert "seasonality_index" in JOBS
+
+
+def test_cli_continues_the_lasting_table(spark, small, scratch):
+    places = ["--table", f"{scratch}/table", "--quarantine", f"{scratch}/quarantine", "--log", f"{scratch}/log"]
+    assert main(["sellout_monthly_merge", "--base", small, *places]) == 0
+    rows = spark.read.parquet(f"{scratch}/table").count()
+    assert main(["sellout_monthly_merge", "--base", small, *places]) == 0
+    assert spark.read.parquet(f"{scratch}/table").count() == rows > 0
+
+
+def test_cli_moves_and_syncs_database_tables(spark, small, scratch):
+    url = jdbc.derby_memory_url("sellwise_cli")
+    database = jdbc.Connection.for_url(url)
+    forecast = read_table(spark, small, "forecast")
+    jdbc.write_jdbc(forecast, database, "forecast")
+    assert main(["table_copy", "--source-url", url, "--source", "forecast", "--target", "forecast_copy", "--column", "idx"]) == 0
+    jdbc.write_jdbc(forecast.where("idx % 2 = 0"), database, "forecast_copy")
+    assert main(["table_sync", "--source-url", url, "--source", "forecast", "--target", "forecast_copy", "--key", "idx", "--schema", "forecast"]) == 0
+    assert jdbc.read_jdbc(spark, database, "forecast_copy", FORECAST).exceptAll(forecast).isEmpty()
+    assert jdbc.read_jdbc(spark, database, "forecast_copy").count() == forecast.count()
+    assert main(["forecast_stage", "--source-url", url, "--source", "forecast", "--target", "forecast_next"]) == 0
+    assert main(["table_transfer", "--base", small, "--source-url", url]) == 0
+    assert main(["table_export", "--base", small, "--source-url", url, "--output", f"{scratch}/out"]) == 0
