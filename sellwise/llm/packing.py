@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellwise.llm.common import read, shuffle_partitions, stage
-from sellwise.llm.tokens import VOCABULARY, WordEncoder, tokenizer_file
+from sellwise.llm.word_merges import encode_texts
 
 CAPACITY = 2048
 END_ID = 0
@@ -84,17 +84,17 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int,
     return runs
 
 
-def _pieces(definition: str, capacity: int, with_ids: bool):
+def _pieces(capacity: int, with_ids: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
+        end = np.uint32(END_ID).astype("<u4").tobytes()
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
                 rows: list[tuple] = []
-                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist()), strict=True):
-                    ids = np.append(ids, np.uint32(END_ID)).astype("<u4")
-                    for k in range(0, len(ids), capacity):
-                        piece = ids[k : k + capacity].tobytes()
+                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist(), strict=True):
+                    ids += end
+                    for k in range(0, len(ids) // 4, capacity):
+                        piece = ids[4 * k : 4 * (k + capacity)]
                         rows.append((doc_id, k // capacity, k, len(piece) // 4, zlib.crc32(piece), piece))
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _TYPES, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns if with_ids else columns[:-1], _NAMES if with_ids else _NAMES[:-1])
@@ -109,9 +109,8 @@ _TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY, with_ids: bool = True) -> DataFrame:
     """The token ids of each document and an end id, cut into pieces of at most
     ``capacity``. ``ids`` holds little-endian unsigned 32-bit numbers."""
-    definition = tokenizer_file(tokenizer, VOCABULARY).read_text()
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_pieces(definition, capacity, with_ids), schema)
+    return encode_texts(docs, tokenizer, special=False).mapInArrow(_pieces(capacity, with_ids), schema)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -11,7 +11,7 @@ and two byte strings: ``control`` and ``data``. Blocks are ordered by ``part``
 and ``first``, the ids before them in their part.
 
 A null text counts as empty. Rows without a ``doc_id`` come first; rows that
-repeat one stand side by side, in the order of their texts.
+repeat one stand side by side, in the order of their ids as bytes.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sellwise.llm.common import read, shuffle_partitions
-from sellwise.llm.tokens import VOCABULARY, WordEncoder, tokenizer_file
+from sellwise.llm.common import read, shuffle_partitions, stage
+from sellwise.llm.word_merges import encode_texts
 from sellwise.session import fresh_path
 
 END_ID = 2
@@ -51,29 +51,25 @@ def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
     return raw.view("<u4").ravel()
 
 
-def _count(definition: str):
+def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each id occurs in a task's texts."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, total = WordEncoder(definition), np.zeros(1, dtype=np.int64)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                ids = np.concatenate(encoder.encode(batch.column("text").slice(at, 500).to_pylist()))
-                seen = np.bincount(ids, minlength=len(total))
-                seen[: len(total)] += total
-                total = seen
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["id", "n"])
-
-    return run
-
-
-def _write(definition: str, by_rank: np.ndarray):
+    total = np.zeros(1, dtype=np.int64)
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            ids = np.frombuffer(b"".join(batch.column("ids").slice(at, 500).to_pylist()), dtype="<u4")
+            seen = np.bincount(ids, minlength=len(total))
+            seen[: len(total)] += total
+            total = seen
+    found = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["id", "n"])
+
+
+def _write(by_rank: np.ndarray):
     rank = np.zeros(int(by_rank.max()) + 1, dtype=np.uint32)
     rank[by_rank] = np.arange(len(by_rank))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = WordEncoder(definition), TaskContext.get().partitionId(), 0
+        part, before = TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         held: list[np.ndarray] = []
         size = 0
@@ -86,9 +82,9 @@ def _write(definition: str, by_rank: np.ndarray):
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 some = batch.slice(at, 200)
-                for doc_id, ids in zip(some.column("doc_id").to_pylist(), encoder.encode(some.column("text").to_pylist()), strict=True):
+                for doc_id, ids in zip(some.column("doc_id").to_pylist(), some.column("ids").to_pylist(), strict=True):
                     doc_ids.append(doc_id)
-                    held.append(np.append(ids, np.uint32(END_ID)))
+                    held.append(np.append(np.frombuffer(ids, dtype="<u4"), np.uint32(END_ID)))
                     size += len(held[-1])
                 if size >= _BLOCK_IDS:
                     yield block()
@@ -107,15 +103,14 @@ _BLOCK = pa.schema(
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None) -> None:
     """Write the ids of ``docs``, each document with an end id, to ``path``."""
-    definition = tokenizer_file(tokenizer, VOCABULARY).read_text()
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    found = texts.select("text").mapInArrow(_count(definition), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    encoded = stage(encode_texts(docs, tokenizer, special=False), "token-ids")
+    found = encoded.select("ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     # One row for each id of the vocabulary at most.
     by_rank = [END_ID, *(r.id for r in found.orderBy(F.desc("n"), "id").collect() if r.id != END_ID)]
     docs.sparkSession.createDataFrame([(k, int(i)) for k, i in enumerate(by_rank)], "rank long, id long").coalesce(1).write.parquet(f"{path}/ranks")
-    ordered = texts.repartitionByRange(shuffle_partitions(docs.sparkSession), "doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = encoded.repartitionByRange(shuffle_partitions(docs.sparkSession), "doc_id").sortWithinPartitions("doc_id", "ids")
     blocks = ordered.mapInArrow(
-        _write(definition, np.array(by_rank)), "part int, first long, doc_ids array<long>, counts array<long>, control binary, data binary"
+        _write(np.array(by_rank)), "part int, first long, doc_ids array<long>, counts array<long>, control binary, data binary"
     )
     blocks.write.parquet(f"{path}/blocks")
 

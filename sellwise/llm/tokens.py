@@ -1,46 +1,13 @@
-"""Token ids of whole texts by a word-level BPE tokenizer file.
-
-The tokenizer drops white space and never joins across it, so the ids of a
-text are those of its space-separated parts. Each task encodes a part once
-and looks it up from then on.
-"""
+"""Files of public tokenizers."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
 from pathlib import Path
 
-import numpy as np
-
 VOCABULARY = "word_bpe_49k.json"
-_PARTS_HELD = 300_000
 
 
 def tokenizer_file(path: str | None, name: str) -> Path:
     """``path``, or file ``name`` in the folder that TOKENIZER_DIR names."""
     return Path(path) if path else Path(os.environ["TOKENIZER_DIR"], name)
-
-
-class WordEncoder:
-    """Encodes texts with a tokenizer given as its JSON (about 2 MB, whatever
-    the size of the corpus, so it travels with the job's code)."""
-
-    def __init__(self, definition: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
-        """Ids of each text, as unsigned 32-bit numbers; null counts as empty."""
-        parts = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if len(self._known) > _PARTS_HELD:
-            self._known = {}
-        new = list({part for text in parts for part in text if part not in self._known})
-        for part, encoding in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self._known[part] = np.array(encoding.ids, dtype="<u4").tobytes()
-        known = self._known.__getitem__
-        return [np.frombuffer(b"".join(map(known, text)), dtype="<u4") for text in parts]

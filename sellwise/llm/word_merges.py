@@ -22,8 +22,7 @@ from __future__ import annotations
 
 import heapq
 import json
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +35,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from sellwise.llm.common import read
 from sellwise.llm.tokens import VOCABULARY, tokenizer_file
 
-_BLOCK_BYTES = 5_000_000
+_BLOCK_BYTES = 8_000_000
 _ROWS_OUT = 500
+# One word, whose letters each have one lower-case letter.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _SPECIAL = range(0xF8, 0x100)  # bytes that no UTF-8 text holds stand for special tokens
 
 
@@ -49,13 +50,6 @@ def byte_characters() -> list[str]:
     return [chr(b if b in shown else 256 + hidden.index(b)) for b in range(256)]
 
 
-def _numbering() -> dict[bytes, int]:
-    """A dictionary that numbers its keys from 0 as they are first looked up."""
-    numbers: defaultdict[bytes, int] = defaultdict()
-    numbers.default_factory = numbers.__len__
-    return numbers
-
-
 class PairIndexEncoder:
     """Encodes parts of texts by the definition of a byte-level BPE tokenizer
     with word ends. Each token must come from one pair only, and before any pair
@@ -104,19 +98,28 @@ class PairIndexEncoder:
         at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
         return np.where((self._keys[at] == keys) & (left >= 0) & (right >= 0), self._order[at], -1)
 
-    def encode(self, parts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``parts``, one after the other, and how many each has."""
-        known = _numbering()
-        split = [[known[word] for word in self._words(part)] for part in parts]
-        ids, counts = self._encode_words(list(known))
-        words = np.array([word for some in split for word in some], dtype=np.int64)
+        plain = pc.match_substring_regex(parts, _PLAIN_WORD)
+        one = plain.to_numpy(zero_copy_only=False)
+        split = [self._words(part) for part in parts.filter(pc.invert(plain)).to_pylist()]
+        others = pa.array([word for some in split for word in some], pa.binary())
+        # Places of each part's words among the words of all parts.
+        in_part = np.ones(len(parts), dtype=np.int64)
+        in_part[~one] = [len(some) for some in split]
+        first = np.cumsum(in_part) - in_part
+        where = np.concatenate((first[one], _stretches(first[~one], in_part[~one])))
+        numbered = pa.concat_arrays([pc.utf8_lower(parts.filter(plain)).cast(pa.binary()), others]).dictionary_encode()
+        words = np.empty(len(where), dtype=np.int64)
+        words[where] = numbered.indices.to_numpy()
+        ids, counts = self._encode_words(numbered.dictionary)
         ends = np.concatenate(([0], np.cumsum(counts[words])))
-        return gather(ids, counts, words), np.diff(ends[np.cumsum([0, *map(len, split)])])
+        return gather(ids, counts, words), np.diff(ends[np.concatenate(([0], np.cumsum(in_part)))])
 
-    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        codes = np.frombuffer(b"".join(words), dtype=np.uint8)
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        codes = np.frombuffer(b"".join(words.to_pylist()), dtype=np.uint8)
         n = len(codes)
-        ends = np.cumsum(np.fromiter(map(len, words), dtype=np.int64, count=len(words)))
+        ends = np.cumsum(pc.binary_length(words).to_numpy(), dtype=np.int64)
         # Place n stands before the first and after the last symbol of each word.
         symbol = np.append(self._within[codes], -1).astype(np.int32)
         symbol[ends - 1] = self._last[codes[ends - 1]]
@@ -164,9 +167,13 @@ class PairIndexEncoder:
 
 def gather(ids: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The ids of each ``wanted`` item; item k has ``counts[k]`` of ``ids``, in order."""
-    count = counts[wanted]
-    ends = np.cumsum(count)
-    return ids[np.repeat((np.cumsum(counts) - counts)[wanted] - ends + count, count) + np.arange(ends[-1] if len(ends) else 0)]
+    return ids[_stretches((np.cumsum(counts) - counts)[wanted], counts[wanted])]
+
+
+def _stretches(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts[k]`` numbers on from ``starts[k]``, for each k in turn."""
+    ends = np.cumsum(counts)
+    return np.repeat(starts - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
 
 
 def _every_other(at: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -187,7 +194,7 @@ def _encode(definition: str, special: bool):
                 texts = pc.replace_substring(texts, name, f" {name} ")
             split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
             bounds, numbered = split.offsets.to_numpy(), split.values.dictionary_encode()
-            ids, counts = encoder.encode(numbered.dictionary.to_pylist())
+            ids, counts = encoder.encode(numbered.dictionary)
             places = numbered.indices.to_numpy()
             for k in range(0, len(texts), _ROWS_OUT):
                 rows = bounds[k : k + _ROWS_OUT + 1]

@@ -75,7 +75,7 @@ def test_files_give_back_ids_in_order(spark, scratch):
     write_token_files(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), f"{scratch}/a")
     found = sorted(read_token_files(spark, f"{scratch}/a").collect(), key=lambda r: r.start)
     at = 0
-    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
+    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, np.array(_ids(r[1]), dtype="<u4").tobytes()))
     for row, (doc_id, text) in zip(found, ordered, strict=True):
         ids = np.frombuffer(row.ids, dtype="<u4").tolist()
         assert (row.doc_id, row.start, ids) == (doc_id, at, [*_ids(text), 2])
