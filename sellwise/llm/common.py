@@ -19,8 +19,18 @@ from sellwise.session import fresh_path, shuffle_partitions
 __all__ = ["components", "join_labels", "read", "shuffle_partitions", "stage", "whole_groups"]
 
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_MOST_BYTES = 4 << 20
+
+
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Table ``name`` under the folder or URI ``base``."""
+    """Table ``name`` under the folder or URI ``base``.
+
+    Texts differ in length, so from here on the session hands rows to Python in
+    batches of 4 MiB at most, or fewer where it is set so."""
+    now = spark.conf.get(_BATCH_BYTES).lower().removesuffix("b")
+    if not now.isdigit() or not 0 < int(now) <= _MOST_BYTES:
+        spark.conf.set(_BATCH_BYTES, str(_MOST_BYTES))
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
