@@ -1,20 +1,23 @@
 """The visible text of web pages, laid out as a reader sees it.
 
 A page becomes a tree: end tags that HTML lets one leave out are implied, void
-elements have no content, and scripts and styles are raw text. Hidden elements
-are left out. Then the tree is rendered: white space collapses except in
+elements have no content, and scripts and styles are raw text. Elements that a
+browser does not show are left out; one that is merely invisible may still hold
+visible ones. Then the tree is rendered: white space collapses except in
 ``pre``, blocks stand on lines of their own, paragraphs and headings have an
 empty line between them, list items are marked and indented, and table cells
 are padded so that columns line up; cells of several lines stand below each other.
 
 Null and empty pages give an empty text. Broken markup never fails: unknown end
-tags are ignored and open elements end with the page.
+tags are ignored, open elements end with the page, and a tag that never ends is
+text. Time grows with the length of a page, however broken it is.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,11 +25,15 @@ from pyspark.sql import functions as F
 
 from sellwise.llm.common import read
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
+_OPENING = re.compile(r"<(?:!--|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+#: The rest of a tag. Values in quotes may hold ">".
+_REST = re.compile(r"((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|(?![\"'])))*+)>")
+_PLAIN_REST = re.compile(r"([^>]*+)>")
 _ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s]+)))?")
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _RAW = set("script style textarea title".split())
-_UNSEEN = set("head script style template noscript iframe object svg canvas select datalist title".split())
+_UNSEEN = set("head script style template noscript iframe object canvas select datalist title desc defs metadata symbol".split())
+_IN_HEAD = set("base basefont bgsound link meta noscript script style template title".split())
 _BLOCKS = set("address article aside body dd details div dl dt fieldset figcaption figure footer form header hr html li main nav section summary tr".split())
 _SPACED = set("blockquote h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 #: Elements that a start tag ends, and where the search for them stops.
@@ -34,41 +41,90 @@ _ENDS = {
     "li": ({"li"}, {"ul", "ol"}),
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
-    "tr": ({"tr", "td", "th"}, {"table"}),
+    "tr": ({"tr", "td", "th", "caption", "colgroup"}, {"table"}),
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
-    "tbody": ({"thead", "tbody", "tr", "td", "th"}, {"table"}),
-    "tfoot": ({"thead", "tbody", "tr", "td", "th"}, {"table"}),
+    "tbody": ({"thead", "tbody", "tr", "td", "th", "caption", "colgroup"}, {"table"}),
+    "tfoot": ({"thead", "tbody", "tr", "td", "th", "caption", "colgroup"}, {"table"}),
+    "thead": ({"caption", "colgroup"}, {"table"}),
     "option": ({"option"}, {"select"}),
+    "optgroup": ({"option", "optgroup"}, {"select"}),
+    "rt": ({"rt", "rp"}, {"ruby"}),
+    "rp": ({"rt", "rp"}, {"ruby"}),
 }
+#: End tags do not reach out of these, unless they end a part of a table.
+_CLOSED = set("table td th caption button object template".split())
+_TABLE_PARTS = set("table thead tbody tfoot tr td th caption".split())
+#: Elements that "/>" ends; HTML ignores the slash elsewhere.
+_DRAWN = set("svg path g rect circle ellipse line polyline polygon use image text tspan stop symbol defs title desc metadata".split())
 _DEEPEST = 200  # elements further down join the one at this depth
 
 
 class Element:
-    """A tag, whether it is hidden, and its texts and elements in order."""
+    """A tag, whether it is hidden with all it holds or only invisible itself, and
+    its texts and elements in order. Visibility is inherited until it is set anew."""
 
-    def __init__(self, tag: str, attributes: str = "") -> None:
+    def __init__(self, tag: str, attributes: str = "", invisible: bool = False) -> None:
         self.tag = tag
         self.parts: list[str | Element] = []
         found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)} if attributes.strip() else {}
-        style = found.get("style", "").replace(" ", "").lower()
-        self.hidden = tag in _UNSEEN or "hidden" in found or found.get("aria-hidden") == "true" or "display:none" in style or "visibility:hidden" in style
+        style = "".join(found.get("style", "").lower().split())
+        self.hidden = tag in _UNSEEN or "hidden" in found or "display:none" in style
+        visibility = re.findall(r"(?:^|;)visibility:(\w+)", style)
+        self.invisible = visibility[-1] in ("hidden", "collapse") if visibility else invisible
+
+    def add(self, text: str) -> None:
+        if text and not self.invisible:
+            self.parts.append(html.unescape(text))
+
+
+def _tags(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Start, end, whether it is an end tag, name and attributes of each tag. Comments
+    and declarations have no name. Once the quotes of a tag never close, quotes count
+    no more, so no part of a page is searched again and again."""
+    at, last, rest = 0, page.rfind(">"), _REST
+    while opening := _OPENING.search(page, at):
+        if opening[0] == "<!--":
+            end = page.find("-->", opening.start() + 2)
+            at = end + 3 if end >= 0 else len(page)
+            yield opening.start(), at, False, "", ""
+            continue
+        if opening.end() > last:
+            return
+        found = (_REST if rest is _REST and opening[2] else _PLAIN_REST).match(page, opening.end())
+        if not found:
+            rest = _PLAIN_REST
+            found = rest.match(page, opening.end())
+        at, name = found.end(), (opening[2] or "").lower()
+        yield opening.start(), at, bool(opening[1]), name, found[1]
+        if name in _RAW and not opening[1]:
+            # The content is no markup up to the end tag.
+            end = re.compile(f"</{name}(?![^\\s/>])", re.IGNORECASE).search(page, at)
+            at = end.start() if end else len(page)
+
+
+def _close(stack: list[Element], tag: str) -> None:
+    """End the innermost open ``tag``, if there is one to end."""
+    for k in range(len(stack) - 1, 0, -1):
+        if stack[k].tag == tag:
+            del stack[k:]
+            return
+        if stack[k].tag in _CLOSED and (tag not in _TABLE_PARTS or stack[k].tag == "table"):
+            return
 
 
 def parse(page: str) -> Element:
     """The tree of a page."""
     root = Element("html")
     stack, at = [root], 0
-    while match := _TOKEN.search(page, at):
-        if match.start() > at:
-            stack[-1].parts.append(html.unescape(page[at : match.start()]))
-        at = match.end()
-        tag = (match[2] or "").lower()
-        if not tag:
-            continue
-        if match[1]:
-            opened = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), None)
-            del stack[opened or len(stack) :]
+    for start, end, closes, tag, attributes in _tags(page):
+        text, at = page[at:start], end
+        if stack[-1].tag == "head" and (text.strip() or tag and not closes and tag not in _IN_HEAD):
+            stack.pop()
+        stack[-1].add(text)
+        if closes:
+            _close(stack, tag)
+        if closes or not tag:
             continue
         ended, limit = _ENDS.get(tag, ({"p"}, {"div", "td", "li", "table"}) if tag in _BLOCKS | _SPACED else (set(), set()))
         for k in range(len(stack) - 1, 0, -1):
@@ -76,17 +132,15 @@ def parse(page: str) -> Element:
                 break
             if stack[k].tag in ended:
                 del stack[k:]
-                if tag not in ("tr", "tbody", "tfoot"):
+                if tag not in ("tr", "thead", "tbody", "tfoot", "optgroup"):
                     break
-        element = Element(tag, match[3])
+        element = Element(tag, attributes, stack[-1].invisible)
         stack[-1].parts.append(element)
-        if tag in _RAW:
-            end = re.compile(f"</{tag}[^>]*>", re.IGNORECASE).search(page, at)
-            element.parts.append(html.unescape(page[at : end.start() if end else len(page)]))
-            at = end.end() if end else len(page)
-        elif tag not in _VOID and not match[3].endswith("/") and len(stack) < _DEEPEST:
+        if tag not in _VOID and not (attributes.endswith("/") and tag in _DRAWN) and len(stack) < _DEEPEST:
             stack.append(element)
-    stack[-1].parts.append(html.unescape(page[at:]))
+    if stack[-1].tag == "head" and page[at:].strip():
+        stack.pop()
+    stack[-1].add(page[at:])
     return root
 
 
@@ -176,7 +230,7 @@ def render(element: Element, kept: bool = False) -> str:
             out.append(f"\n\n{_aligned(_rows(part))}\n\n")
         elif part.tag == "li":
             number += 1
-            mark = f"{number}. " if element.tag == "ol" else "- "
+            mark = "" if part.invisible else f"{number}. " if element.tag == "ol" else "- "
             out.append("\n" + mark + _tidy(render(part, kept)).replace("\n", "\n" + " " * len(mark)))
         else:
             text = render(part, kept or part.tag == "pre")
@@ -186,7 +240,7 @@ def render(element: Element, kept: bool = False) -> str:
 
 
 def _tidy(text: str) -> str:
-    text = re.sub(r" *\n(?: (?! ))?", "\n", text)
+    text = re.sub(r"(?:(?<! ) +)?\n(?: (?! ))?", "\n", text)
     return re.sub(r"\n{3,}", "\n\n", text).strip("\n ")
 
 
