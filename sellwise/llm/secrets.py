@@ -53,12 +53,16 @@ def known_spans(text: str) -> list[Span]:
 
 
 def other_candidates(text: str, known: list[Span]) -> list[Span]:
-    """Long strings with letters and digits that no known span touches."""
-    return [
-        ("format", m.start(), m.end(), m[0])
-        for m in _OTHER.finditer(text)
-        if re.search(r"\d", m[0]) and re.search(r"[A-Za-z]", m[0]) and not any(a < m.end() and m.start() < b for _, a, b, _ in known)
-    ]
+    """Long strings with letters and digits that no known span touches. ``known``
+    is sorted by start, as the strings are, so each span is looked at once."""
+    found, k, covered = [], 0, 0
+    for m in _OTHER.finditer(text):
+        while k < len(known) and known[k][1] < m.end():
+            covered = max(covered, known[k][2])
+            k += 1
+        if covered <= m.start() and re.search(r"\d", m[0]) and re.search(r"[A-Za-z]", m[0]):
+            found.append(("format", m.start(), m.end(), m[0]))
+    return found
 
 
 def plain_stretch(text: str, taken: list[Span]) -> list[Span]:
