@@ -22,7 +22,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from sellwise.plans import deliveries, demand, files, monthly, promotions, reports, seasonality, sellout, transfer, volume, weekly
+from sellwise.plans import accounts, deliveries, demand, files, history, monthly, promotions, reports, seasonality, sellout, transfer, volume, weekly
 from sellwise.session import build_session
 from sellwise.sources import jdbc
 from sellwise.sources.tables import SCHEMAS, read_table
@@ -78,6 +78,9 @@ JOBS = {
     "forecast_error_by_lead": weekly.forecast_error_by_lead,
     "seasonal_profile_clusters": seasonality.seasonal_profile_clusters,
     "sellout_key_rescue": deliveries.sellout_key_rescue,
+    "reporting_gaps": accounts.reporting_gaps,
+    "same_store_growth": accounts.same_store_growth,
+    "promotion_plan_check": promotions.promotion_plan_check,
     "sql_sales_report": reports.sql_sales_report,
 }
 
@@ -94,6 +97,14 @@ def _monthly_merge(spark: SparkSession, args: argparse.Namespace) -> None:
     monthly.sellout_monthly_merge(spark, args.base, args.table, args.quarantine, args.log).orderBy("month").show(1000, truncate=False)
 
 
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    history.sellout_history(spark, args.base, args.table).write.mode("overwrite").parquet(args.output)
+
+
+def _model_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    demand.demand_model_refresh(spark, args.base, args.models).show(truncate=False)
+
+
 def _table_copy(spark: SparkSession, args: argparse.Namespace) -> None:
     source, target = _connection(args, "source"), _connection(args, "target")
     transfer.copy_table(spark, source, args.source, target, args.target, read_partitions=args.partitions, write_partitions=args.partitions, column=args.column)
@@ -121,6 +132,8 @@ def _forecast_stage(spark: SparkSession, args: argparse.Namespace) -> None:
 # Jobs that name their places: what runs, and the options it needs.
 PLACED = {
     "sellout_monthly_merge": (_monthly_merge, ["base", "table", "quarantine", "log"]),
+    "sellout_history": (_history, ["base", "table", "output"]),
+    "demand_model_refresh": (_model_refresh, ["base", "models"]),
     "table_copy": (_table_copy, ["source-url", "source", "target"]),
     "table_sync": (_table_sync, ["source-url", "source", "target", "key", "schema"]),
     "table_transfer": (_transfer, ["base", "source-url"]),
@@ -130,6 +143,7 @@ PLACED = {
 HELP = {
     "base": "folder or URI holding <table>.parquet",
     "table": "location of the lasting sell-out table",
+    "models": "folder that keeps the demand models",
     "quarantine": "location of the rejected rows",
     "log": "location of the load log",
     "source": "table to read",

@@ -14,6 +14,7 @@ from sellwise.functions.numbers import (
 from sellwise.functions.weeks import (
     iso_week_end_seconds,
     is_valid_yearweek,
+    week_name,
     week_number,
     week_part,
     year_part,
@@ -29,6 +30,7 @@ __all__ = [
     "safe_divide",
     "iso_week_end_seconds",
     "is_valid_yearweek",
+    "week_name",
     "week_number",
     "week_part",
     "year_part",

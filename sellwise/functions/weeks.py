@@ -52,6 +52,13 @@ def week_number(c: str | Column) -> Column:
     return F.when(exists, F.floor((monday + (week - 1) * 7) / 7).cast("int"))
 
 
+def week_name(number: str | Column) -> Column:
+    """The ``YYYYWW`` text of a week that ``week_number`` gave this number."""
+    # Day 4 of the epoch was a Monday; a week belongs to the year of its Thursday.
+    thursday = F.date_from_unix_date(_col(number) * 7 + 7)
+    return F.concat(F.lpad(F.year(thursday).cast("string"), 4, "0"), F.lpad(F.weekofyear(thursday).cast("string"), 2, "0"))
+
+
 def iso_week_end_seconds(c: str | Column) -> Column:
     """Seconds since the epoch of 00:00 UTC on the Monday after ISO week YYYY-WW.
 

@@ -95,8 +95,9 @@ def upsert(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     return read_current(spark, table)
 
 
-def _merged(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
-    """The new rows of the weeks that ``batch`` touches."""
+def with_touched_weeks(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
+    """``batch`` and what ``table`` holds of its weeks, by ranges of week, region and
+    account."""
     rows = batch.select(*KEY, "qty", "loaded_at")
     current = read_current(spark, table)
     if current is not None:
@@ -104,8 +105,12 @@ def _merged(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
         rows = current.where(F.col("yearweek").isin(weeks)).unionByName(rows)
     # A fixed number of ranges: adaptive execution would merge a small batch
     # into one task that then writes every week folder in turn.
-    ranged = rows.repartitionByRange(shuffle_partitions(spark), "yearweek", "regionid", "accountid")
-    return latest.latest_per_key(ranged, KEY, ["loaded_at", "qty"])
+    return rows.repartitionByRange(shuffle_partitions(spark), "yearweek", "regionid", "accountid")
+
+
+def _merged(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
+    """The new rows of the weeks that ``batch`` touches."""
+    return latest.latest_per_key(with_touched_weeks(spark, table, batch), KEY, ["loaded_at", "qty"])
 
 
 def sellout_upsert(spark: SparkSession, base: str) -> DataFrame:

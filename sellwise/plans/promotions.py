@@ -39,6 +39,34 @@ def latest_promotion_plan(spark: SparkSession, base: str) -> DataFrame:
     return best.select(*PLAN_KEY, "planweek", "price", "discount")
 
 
+def _rates(promotions: DataFrame, side: str) -> DataFrame:
+    """Region, group, week and rate of promotions with a usable price and discount."""
+    rate = F.when(F.col("price") == 0, F.lit(0.0)).otherwise(safe_divide("discount", "price"))
+    return promotions.where("discount <= price").select("regionid", "productgroup", "yearweek", rate.alias(side))
+
+
+def plan_against_run(plans: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Per region, product group and week: planned and run promotions side by side.
+
+    ``plans`` has one row for each item, ``promotions`` may repeat rows; prices and
+    discounts are numbers in both. The two are stacked and grouped once, so a key with
+    many rows on both sides never multiplies them."""
+    planned = _rates(plans.withColumnRenamed("targetweek", "yearweek"), "planned")
+    run = _rates(promotions.select("regionid", "productgroup", "yearweek", "price", "discount").distinct(), "run")
+    both = planned.unionByName(run, allowMissingColumns=True).groupBy("regionid", "productgroup", "yearweek").agg(
+        F.count("planned").alias("planned_items"), F.avg("planned").alias("planned_rate"),
+        F.count("run").alias("promotions"), F.avg("run").alias("run_rate"),
+    )
+    status = F.when(F.col("promotions") == 0, "not_run").when(F.col("planned_items") == 0, "unplanned").otherwise("both")
+    return both.select("regionid", "productgroup", "yearweek", status.alias("status"), "planned_items", "planned_rate", "promotions", "run_rate")
+
+
+def promotion_plan_check(spark: SparkSession, base: str) -> DataFrame:
+    """What ran as planned, what never ran and what ran unplanned."""
+    run = read_table(spark, base, "promotion").withColumns({"price": parse_number("price"), "discount": parse_number("discount")})
+    return plan_against_run(latest_promotion_plan(spark, base), run)
+
+
 def measure_pivot(spark: SparkSession, base: str) -> DataFrame:
     """Real and predicted quantities side by side per product, item and week."""
     return aggregates.pivot_sum(
@@ -96,6 +124,21 @@ SELECT regionid, productgroup, item, targetweek, planweek, price, discount FROM
 WHERE rn = 1
 """
 
+PROMOTION_PLAN_CHECK_SQL = f"""
+WITH p AS (SELECT regionid, productgroup, targetweek AS yearweek, CASE WHEN price = 0 THEN 0 ELSE discount / price END AS rate
+           FROM ({LATEST_PROMOTION_PLAN_SQL}) WHERE discount <= price),
+d AS (SELECT DISTINCT regionid, productgroup, yearweek, {num('price')} AS price, {num('discount')} AS discount FROM promotion),
+r AS (SELECT regionid, productgroup, yearweek, CASE WHEN price = 0 THEN 0 ELSE discount / price END AS rate FROM d WHERE discount <= price),
+a AS (SELECT regionid, productgroup, yearweek, count(*) AS n, avg(rate) AS rate FROM p GROUP BY ALL),
+b AS (SELECT regionid, productgroup, yearweek, count(*) AS n, avg(rate) AS rate FROM r GROUP BY ALL)
+SELECT coalesce(a.regionid, b.regionid) AS regionid, coalesce(a.productgroup, b.productgroup) AS productgroup,
+       coalesce(a.yearweek, b.yearweek) AS yearweek,
+       CASE WHEN b.n IS NULL THEN 'not_run' WHEN a.n IS NULL THEN 'unplanned' ELSE 'both' END AS status,
+       coalesce(a.n, 0) AS planned_items, a.rate AS planned_rate, coalesce(b.n, 0) AS promotions, b.rate AS run_rate
+FROM a FULL JOIN b ON a.regionid IS NOT DISTINCT FROM b.regionid AND a.productgroup IS NOT DISTINCT FROM b.productgroup
+                  AND a.yearweek IS NOT DISTINCT FROM b.yearweek
+"""
+
 MEASURE_PIVOT_SQL = f"""
 SELECT product, item, yearweek,
        sum(CASE WHEN measure = 'REAL_QTY' THEN {num('sales')} END) AS real_qty,
