@@ -34,7 +34,7 @@ from sellwise.llm.tokens import tokenizer_file
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_BATCH_CHARS = 4_000_000
+_BATCH_CHARS = 12_000_000
 _SCHEMA = "batch long, shard int, doc_ids array<long>, sizes binary, data binary"
 _FIELDS = pa.schema([("batch", pa.int64()), ("shard", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.binary()), ("data", pa.binary())])
 
@@ -45,19 +45,27 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line)}
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones, and so on: the upper
+    bytes of small numbers are mostly equal and pack well side by side."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
 def _row(batch: int, shard: int, doc_ids: list | None, sizes: np.ndarray, data: bytes) -> pa.RecordBatch:
-    pack = zstandard.ZstdCompressor(level=1).compress
+    pack = zstandard.ZstdCompressor(level=3).compress
     return pa.RecordBatch.from_pylist(
-        [{"batch": batch, "shard": shard, "doc_ids": doc_ids, "sizes": pack(sizes.astype("<u4").tobytes()), "data": pack(data)}], schema=_FIELDS
+        [{"batch": batch, "shard": shard, "doc_ids": doc_ids, "sizes": pack(_planes(sizes)), "data": pack(data)}], schema=_FIELDS
     )
 
 
 def _numbers(packed: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(packed.as_py()), dtype="<u4")
+    raw = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed.as_py()), dtype=np.uint8)
+    return np.ascontiguousarray(raw.reshape(4, -1).T).view("<u4").ravel()
 
 
 def _split(shards: int):
-    """Rows of shard -1 hold the positions of a batch, others its words."""
+    """Rows of shard -1 hold the positions of a batch and the shard of each of its
+    words, others the words. Positions name words by how common they are."""
 
     def emit(batch: int, doc_ids: list, texts: list[str]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
@@ -67,12 +75,14 @@ def _split(shards: int):
             sizes.append(len(found))
             at.append(np.fromiter((known.setdefault(w, len(known)) for w in found), dtype=np.int64, count=len(found)))
         places = np.concatenate(at)
-        words = [w.encode() for w in known]
+        common = np.argsort(-np.bincount(places, minlength=len(known)), kind="stable")
+        rank = np.empty(len(known), dtype=np.int64)
+        rank[common] = np.arange(len(known))
+        listed = list(known)
+        words = [listed[k].encode() for k in common]
         target = np.array([_shard(w, shards) for w in words], dtype=np.int64)
         order = np.argsort(target, kind="stable")
-        new = np.empty(len(words), dtype=np.int64)
-        new[order] = np.arange(len(words))
-        yield _row(batch, -1, doc_ids, np.array(sizes), new[places].astype("<u4").tobytes())
+        yield _row(batch, -1, doc_ids, np.array(sizes), _planes(np.concatenate((rank[places], target))))
         bounds = np.searchsorted(target[order], np.arange(shards + 1))
         for shard in np.flatnonzero(np.diff(bounds)):
             own = [words[k] for k in order[bounds[shard] : bounds[shard + 1]]]
@@ -120,7 +130,7 @@ def _encode(ranks: dict[bytes, int]):
                     if word not in known:
                         known[word] = np.array(encode(word.decode()), dtype="<u4")
                 ids = [known[word] for word in words]
-                yield _row(batch.column("batch")[k].as_py(), batch.column("shard")[k].as_py(), None, np.array([len(x) for x in ids]), np.concatenate(ids).tobytes())
+                yield _row(batch.column("batch")[k].as_py(), batch.column("shard")[k].as_py(), None, np.array([len(x) for x in ids]), _planes(np.concatenate(ids)))
 
     return run
 
@@ -135,7 +145,11 @@ def _assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lengths = np.concatenate([np.empty(0, dtype=np.int64), *sizes[1:]]).astype(np.int64)
             ids = np.concatenate([np.empty(0, dtype="<u4"), *data[1:]])
             starts = np.cumsum(lengths) - lengths
-            doc_ids, ends = rows.column("doc_ids")[0].as_py(), np.cumsum(sizes[0]).tolist()
+            doc_ids, ends = rows.column("doc_ids")[0].as_py(), np.cumsum(sizes[0], dtype=np.int64).tolist()
+            # Words came back by shard; bring them in the order that positions name.
+            by_shard = np.argsort(data[0][ends[-1] :], kind="stable")
+            for values in (lengths, starts):
+                values[by_shard] = values.copy()
             for k in range(0, len(doc_ids), 200):
                 some = ends[k : k + 200]
                 first = ends[k - 1] if k else 0
