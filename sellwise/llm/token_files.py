@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellwise.llm.common import read, shuffle_partitions, stage
-from sellwise.llm.word_merges import encode_texts
+from sellwise.llm.word_merges import encode_texts, id_bytes
 from sellwise.session import fresh_path
 
 END_ID = 2
@@ -51,20 +51,24 @@ def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
     return raw.view("<u4").ravel()
 
 
-def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(width: int):
     """How often each id occurs in a task's texts."""
-    total = np.zeros(1, dtype=np.int64)
-    for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            ids = np.frombuffer(b"".join(batch.column("ids").slice(at, 500).to_pylist()), dtype="<u4")
-            seen = np.bincount(ids, minlength=len(total))
-            seen[: len(total)] += total
-            total = seen
-    found = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["id", "n"])
-
-
-def _write(by_rank: np.ndarray):
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1, dtype=np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                ids = np.frombuffer(b"".join(batch.column("ids").slice(at, 500).to_pylist()), dtype=f"<u{width}")
+                seen = np.bincount(ids, minlength=len(total))
+                seen[: len(total)] += total
+                total = seen
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["id", "n"])
+
+    return run
+
+
+def _write(by_rank: np.ndarray, width: int):
     rank = np.zeros(int(by_rank.max()) + 1, dtype=np.uint32)
     rank[by_rank] = np.arange(len(by_rank))
 
@@ -84,7 +88,7 @@ def _write(by_rank: np.ndarray):
                 some = batch.slice(at, 200)
                 for doc_id, ids in zip(some.column("doc_id").to_pylist(), some.column("ids").to_pylist(), strict=True):
                     doc_ids.append(doc_id)
-                    held.append(np.append(np.frombuffer(ids, dtype="<u4"), np.uint32(END_ID)))
+                    held.append(np.append(np.frombuffer(ids, dtype=f"<u{width}"), np.uint32(END_ID)))
                     size += len(held[-1])
                 if size >= _BLOCK_IDS:
                     yield block()
@@ -103,14 +107,15 @@ _BLOCK = pa.schema(
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None) -> None:
     """Write the ids of ``docs``, each document with an end id, to ``path``."""
-    encoded = stage(encode_texts(docs, tokenizer, special=False), "token-ids")
-    found = encoded.select("ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    width = id_bytes(tokenizer)
+    encoded = stage(encode_texts(docs, tokenizer, special=False, width=width), "token-ids")
+    found = encoded.select("ids").mapInArrow(_count(width), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     # One row for each id of the vocabulary at most.
     by_rank = [END_ID, *(r.id for r in found.orderBy(F.desc("n"), "id").collect() if r.id != END_ID)]
     docs.sparkSession.createDataFrame([(k, int(i)) for k, i in enumerate(by_rank)], "rank long, id long").coalesce(1).write.parquet(f"{path}/ranks")
     ordered = encoded.repartitionByRange(shuffle_partitions(docs.sparkSession), "doc_id").sortWithinPartitions("doc_id", "ids")
     blocks = ordered.mapInArrow(
-        _write(np.array(by_rank)), "part int, first long, doc_ids array<long>, counts array<long>, control binary, data binary"
+        _write(np.array(by_rank), width), "part int, first long, doc_ids array<long>, counts array<long>, control binary, data binary"
     )
     blocks.write.parquet(f"{path}/blocks")
 

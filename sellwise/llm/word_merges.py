@@ -185,7 +185,13 @@ def _every_other(at: np.ndarray, after: np.ndarray) -> np.ndarray:
     return at[(number - np.maximum.accumulate(np.where(fresh, number, 0))) % 2 == 0]
 
 
-def _encode(definition: str, special: bool):
+def id_bytes(tokenizer: str | None = None) -> int:
+    """2 if each id of the vocabulary fits into two bytes, else 4."""
+    parsed = json.loads(tokenizer_file(tokenizer, VOCABULARY).read_text())
+    return 2 if max(*parsed["model"]["vocab"].values(), *(t["id"] for t in parsed["added_tokens"])) < 1 << 16 else 4
+
+
+def _encode(definition: str, special: bool, width: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PairIndexEncoder(definition, special)
         for block in _blocks(batches):
@@ -199,8 +205,8 @@ def _encode(definition: str, special: bool):
             for k in range(0, len(texts), _ROWS_OUT):
                 rows = bounds[k : k + _ROWS_OUT + 1]
                 parts = places[rows[0] : rows[-1]]
-                ends = np.concatenate(([0], np.cumsum(counts[parts])))[rows - rows[0]] * 4
-                data = [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(gather(ids, counts, parts))]
+                ends = np.concatenate(([0], np.cumsum(counts[parts])))[rows - rows[0]] * width
+                data = [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(gather(ids, counts, parts).astype(f"<u{width}"))]
                 doc_ids = block.column("doc_id").slice(k, _ROWS_OUT).combine_chunks()
                 yield pa.RecordBatch.from_arrays([doc_ids, pa.Array.from_buffers(pa.binary(), len(rows) - 1, data)], ["doc_id", "ids"])
 
@@ -221,12 +227,12 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def encode_texts(docs: DataFrame, tokenizer: str | None = None, special: bool = True) -> DataFrame:
-    """``doc_id`` and token ``ids`` (little-endian unsigned 32-bit numbers) of each
-    row of ``docs``. ``tokenizer`` is a definition file of about 2 MB, whatever the
-    corpus, and travels with the job's code."""
+def encode_texts(docs: DataFrame, tokenizer: str | None = None, special: bool = True, width: int = 4) -> DataFrame:
+    """``doc_id`` and token ``ids`` (little-endian unsigned numbers of ``width`` bytes)
+    of each row of ``docs``. ``tokenizer`` is a definition file of about 2 MB, whatever
+    the corpus, and travels with the job's code."""
     definition = tokenizer_file(tokenizer, VOCABULARY).read_text()
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_encode(definition, special), "doc_id long, ids binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_encode(definition, special, width), "doc_id long, ids binary")
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
