@@ -1,7 +1,9 @@
 """Toxicity scores from weak supervision.
 
 1. *Signs.* Words and word beginnings that labelled toxic documents hold far
-   more often than others, so inflected forms not yet seen count too.
+   more often than others, so inflected forms not yet seen count too. A beginning
+   that several words of a text share is a sign of its own: it tells a text that
+   keeps to a subject from one that touches it.
 2. *Voters.* Signs are dealt by stem to ``LEXICONS`` lexicon voters; a general
    list of insults and two patterns (censored words, shouting) vote as well.
 3. *Label model.* A generative model of a hidden class and the votes it causes
@@ -63,10 +65,16 @@ def _forms(word: str) -> list[str]:
     return [word[:4], *(word[:k] for k in (5, 6) if len(word) >= k), word + "$"]
 
 
+def _shared(words: Iterable[str]) -> set[str]:
+    """Beginnings of four letters that several of the different ``words`` have."""
+    return {f"{stem}+" for stem, n in Counter(w[:4] for w in words).items() if n > 1}
+
+
 def signs_of(text: str, signs: dict[str, set[str]]) -> list[str]:
     """The signs in ``text``; ``signs`` holds them by their first four letters."""
     words = set(_WORD.findall(text.lower()))
-    found = {f for w in words if w[:4] in signs for f in _forms(w) if f in signs[w[:4]]}
+    known = [w for w in words if w[:4] in signs]
+    found = {f for w in known for f in _forms(w) if f in signs[w[:4]]} | {f for f in _shared(known) if f in signs[f[:4]]}
     fixed = (not words.isdisjoint(INSULTS), _CENSORED.search(text), _SHOUTED.search(text))
     return sorted(found) + [name for name, hit in zip(_FIXED, fixed, strict=True) if hit]
 
@@ -83,7 +91,8 @@ def _count_forms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: tuple[Counter, Counter] = (Counter(), Counter())
     for batch in batches:
         for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-            counts[toxic].update({f for w in set(_WORD.findall((text or "").lower())) for f in _forms(w)})
+            words = set(_WORD.findall((text or "").lower()))
+            counts[toxic].update({f for w in words for f in _forms(w)} | _shared(words))
     forms = list(counts[1])  # a sign occurs in toxic documents; others need no row
     for k in range(0, len(forms), 50_000):
         some = forms[k : k + 50_000]
@@ -94,12 +103,12 @@ def _count_forms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _faces(texts: pd.Series) -> pd.Series:
     """The least hashes of a text's word pairs by two functions. Near copies
-    mostly share one of them, other texts neither."""
+    mostly share one of them, other texts neither. Texts without a pair count whole."""
 
     def least(text: str | None) -> list[int]:
         words = _WORD.findall((text or "").lower())
-        pairs = {f"{a} {b}".encode() for a, b in zip(words, words[1:], strict=False)}
-        return [min((hashed(p) for p in pairs), default=-1) for hashed in (zlib.crc32, lambda p: zlib.crc32(p[::-1]))]
+        pairs = {f"{a} {b}".encode() for a, b in zip(words, words[1:], strict=False)} or {(text or "").encode()}
+        return [min(map(hashed, pairs)) for hashed in (zlib.crc32, lambda p: zlib.crc32(p[::-1]))]
 
     return texts.map(least)
 
