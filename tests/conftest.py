@@ -52,3 +52,13 @@ def spark() -> SparkSession:
 @pytest.fixture
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="sellwise-case-")
+
+
+@pytest.fixture
+def plain(spark: SparkSession) -> SparkSession:
+    """The session with the number of shuffle partitions left to Spark."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.unset(setting)
+    yield spark
+    spark.conf.set(setting, before)
