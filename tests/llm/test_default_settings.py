@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from sellwise.llm import byte_tokens
 from sellwise.llm.near_duplicates import near_duplicates
 
 DOCUMENTS = "doc_id long, text string"
@@ -10,3 +11,7 @@ DOCUMENTS = "doc_id long, text string"
 def test_near_duplicates(plain):
     docs = plain.createDataFrame([(1, "one two three four five"), (2, "One two three four five")], DOCUMENTS)
     assert sorted((r.doc_id, r.component_id) for r in near_duplicates(docs).collect()) == [(1, 1), (2, 1)]
+
+
+def test_byte_tokens(plain):
+    assert byte_tokens.encode_texts(plain.createDataFrame([(1, "a")], DOCUMENTS), {b"a": 0}).columns == ["doc_id", "ids"]
