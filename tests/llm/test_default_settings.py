@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from sellwise.llm import byte_tokens
 from sellwise.llm.near_duplicates import near_duplicates
+from sellwise.llm.near_vectors import near_duplicate_vectors
 
 DOCUMENTS = "doc_id long, text string"
 
@@ -15,3 +16,8 @@ def test_near_duplicates(plain):
 
 def test_byte_tokens(plain):
     assert byte_tokens.encode_texts(plain.createDataFrame([(1, "a")], DOCUMENTS), {b"a": 0}).columns == ["doc_id", "ids"]
+
+
+def test_near_vectors(plain):
+    vectors = plain.createDataFrame([(1, [1.0, 0.0], "a"), (2, [1.0, 0.01], "a")], "vec_id long, embedding array<double>, label string")
+    assert sorted((r.vec_id, r.component_id) for r in near_duplicate_vectors(vectors).collect()) == [(1, 1), (2, 1)]
