@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sellwise.llm import byte_tokens
+from sellwise.llm import byte_tokens, repeated_passages
 from sellwise.llm.near_duplicates import near_duplicates
 from sellwise.llm.near_vectors import near_duplicate_vectors
 
@@ -21,3 +21,9 @@ def test_byte_tokens(plain):
 def test_near_vectors(plain):
     vectors = plain.createDataFrame([(1, [1.0, 0.0], "a"), (2, [1.0, 0.01], "a")], "vec_id long, embedding array<double>, label string")
     assert sorted((r.vec_id, r.component_id) for r in near_duplicate_vectors(vectors).collect()) == [(1, 1), (2, 1)]
+
+
+def test_repeated_passages(plain):
+    text = "".join(map(str, range(100)))
+    cut = repeated_passages.cut_repeats(plain.createDataFrame([(1, text), (2, text)], DOCUMENTS))
+    assert sorted((r.doc_id, r.n_removed) for r in cut.collect()) == [(1, 0), (2, len(text))]
