@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sellwise.llm import byte_tokens, repeated_passages
+from sellwise.llm import byte_tokens, packing, repeated_passages
 from sellwise.llm.near_duplicates import near_duplicates
 from sellwise.llm.near_vectors import near_duplicate_vectors
 
@@ -27,3 +27,8 @@ def test_repeated_passages(plain):
     text = "".join(map(str, range(100)))
     cut = repeated_passages.cut_repeats(plain.createDataFrame([(1, text), (2, text)], DOCUMENTS))
     assert sorted((r.doc_id, r.n_removed) for r in cut.collect()) == [(1, 0), (2, len(text))]
+
+
+def test_packing(plain):
+    pieces = plain.createDataFrame([(1, 0, 2), (2, 0, 3)], "doc_id long, piece int, length long")
+    assert {r.sequence_id for r in packing.pack(pieces, capacity=5).collect()} == {0}
