@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sellwise.llm import byte_tokens, packing, repeated_passages
+from sellwise.llm import byte_tokens, packing, repeated_passages, token_files
 from sellwise.llm.near_duplicates import near_duplicates
 from sellwise.llm.near_vectors import near_duplicate_vectors
 
@@ -32,3 +32,8 @@ def test_repeated_passages(plain):
 def test_packing(plain):
     pieces = plain.createDataFrame([(1, 0, 2), (2, 0, 3)], "doc_id long, piece int, length long")
     assert {r.sequence_id for r in packing.pack(pieces, capacity=5).collect()} == {0}
+
+
+def test_token_files(plain, scratch):
+    token_files.write_token_files(plain.createDataFrame([(1, "Hello there")], DOCUMENTS), f"{scratch}/files")
+    assert token_files.read_token_files(plain, f"{scratch}/files").count() == 1
