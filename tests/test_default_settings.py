@@ -2,8 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from sellwise.plans import history
 from sellwise.session import shuffle_partitions
 
+VALID = "regionid string, accountid string, product string, yearweek string, qty double, loaded_at timestamp"
+DELIVERY = ("R", "A", "P", "201610", 5.0, dt.datetime(2016, 3, 15))
+
 
 def test_unset_partitions_are_those_of_spark(plain):
     assert shuffle_partitions(plain) == int(plain.conf.get("spark.sql.shuffle.partitions")) > 0
+
+
+def test_history(plain, scratch):
+    assert history.merge_history(plain, f"{scratch}/table", plain.createDataFrame([DELIVERY], VALID)).count() == 1
