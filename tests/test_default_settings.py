@@ -7,6 +7,7 @@ import datetime as dt
 from sellwise.plans import history, monthly
 from sellwise.session import shuffle_partitions
 from sellwise.sources.tables import SELLOUT
+from sellwise.streaming import sellout_stream as st
 
 VALID = "regionid string, accountid string, product string, yearweek string, qty double, loaded_at timestamp"
 DELIVERY = ("R", "A", "P", "201610", 5.0, dt.datetime(2016, 3, 15))
@@ -24,3 +25,8 @@ def test_history(plain, scratch):
 def test_monthly_loads(plain, scratch):
     log = monthly.merge_months(plain.createDataFrame([DELIVERED], SELLOUT), f"{scratch}/table", f"{scratch}/quarantine", f"{scratch}/log")
     assert [r.month for r in log.collect()] == ["2016-03"]
+
+
+def test_distinct_deliveries(plain, scratch):
+    st.dedup_batch(plain, plain.createDataFrame([DELIVERED, DELIVERED], SELLOUT), f"{scratch}/rows")
+    assert st.read_deduplicated(plain, f"{scratch}/rows").count() == 1
