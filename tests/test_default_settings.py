@@ -30,3 +30,8 @@ def test_monthly_loads(plain, scratch):
 def test_distinct_deliveries(plain, scratch):
     st.dedup_batch(plain, plain.createDataFrame([DELIVERED, DELIVERED], SELLOUT), f"{scratch}/rows")
     assert st.read_deduplicated(plain, f"{scratch}/rows").count() == 1
+
+
+def test_totals(plain, scratch):
+    st.totals_batch(plain, plain.createDataFrame([DELIVERED], SELLOUT), f"{scratch}/current", f"{scratch}/totals")
+    assert [r.qty for r in st.read_totals(plain, f"{scratch}/totals").collect()] == [5.0]
