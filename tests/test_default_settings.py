@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from sellwise.plans import history, monthly
+from sellwise.plans import deliveries, history, monthly
 from sellwise.session import shuffle_partitions
 from sellwise.sources.tables import SELLOUT
 from sellwise.streaming import sellout_stream as st
@@ -35,3 +35,7 @@ def test_distinct_deliveries(plain, scratch):
 def test_totals(plain, scratch):
     st.totals_batch(plain, plain.createDataFrame([DELIVERED], SELLOUT), f"{scratch}/current", f"{scratch}/totals")
     assert [r.qty for r in st.read_totals(plain, f"{scratch}/totals").collect()] == [5.0]
+
+
+def test_merge_into_current_table(plain, scratch):
+    assert deliveries.upsert(plain, f"{scratch}/table", plain.createDataFrame([DELIVERY], VALID)).count() == 1
