@@ -39,3 +39,8 @@ def test_totals(plain, scratch):
 
 def test_merge_into_current_table(plain, scratch):
     assert deliveries.upsert(plain, f"{scratch}/table", plain.createDataFrame([DELIVERY], VALID)).count() == 1
+
+
+def test_closing_weeks(plain, scratch):
+    st.closing_batch(plain, plain.createDataFrame([DELIVERED], SELLOUT), 0, scratch, 14, 0)
+    assert st.read_late_deliveries(plain, f"{scratch}").count() == 0
