@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from sellwise.plans import accounts
+from sellwise.plans import accounts, deliveries
 
 
 @pytest.mark.parametrize(
     ("module", "job"),
     [
         (accounts, "same_store_growth"),
+        (deliveries, "region_weekly_totals"),
     ],
 )
 def test_partitions_are_not_merged(spark, small, monkeypatch, module, job):
