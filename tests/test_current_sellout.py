@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sellwise.plans import accounts, deliveries
+from sellwise.plans import accounts, deliveries, reports
 
 
 @pytest.mark.parametrize(
@@ -12,6 +12,7 @@ from sellwise.plans import accounts, deliveries
     [
         (accounts, "same_store_growth"),
         (deliveries, "region_weekly_totals"),
+        (reports, "sql_sales_report"),
     ],
 )
 def test_partitions_are_not_merged(spark, small, monkeypatch, module, job):
