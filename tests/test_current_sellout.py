@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sellwise.plans import accounts, deliveries, reports
+from sellwise.plans import accounts, deliveries, reports, weekly
 
 
 @pytest.mark.parametrize(
@@ -13,6 +13,7 @@ from sellwise.plans import accounts, deliveries, reports
         (accounts, "same_store_growth"),
         (deliveries, "region_weekly_totals"),
         (reports, "sql_sales_report"),
+        (weekly, "seasonal_forecast"),
     ],
 )
 def test_partitions_are_not_merged(spark, small, monkeypatch, module, job):
