@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sellwise.plans import accounts, deliveries, reports, weekly
+from sellwise.plans import accounts, deliveries, reports, seasonality, weekly
 
 
 @pytest.mark.parametrize(
@@ -14,6 +14,7 @@ from sellwise.plans import accounts, deliveries, reports, weekly
         (deliveries, "region_weekly_totals"),
         (reports, "sql_sales_report"),
         (weekly, "seasonal_forecast"),
+        (seasonality, "current_seasonality_index"),
     ],
 )
 def test_partitions_are_not_merged(spark, small, monkeypatch, module, job):
