@@ -15,6 +15,7 @@ from sellwise.plans import accounts, deliveries, reports, seasonality, weekly
         (reports, "sql_sales_report"),
         (weekly, "seasonal_forecast"),
         (seasonality, "current_seasonality_index"),
+        (weekly, "forecast_error_by_lead"),
     ],
 )
 def test_partitions_are_not_merged(spark, small, monkeypatch, module, job):
