@@ -16,6 +16,7 @@ from sellwise.plans import accounts, deliveries, reports, seasonality, weekly
         (weekly, "seasonal_forecast"),
         (seasonality, "current_seasonality_index"),
         (weekly, "forecast_error_by_lead"),
+        (weekly, "four_week_average"),
     ],
 )
 def test_partitions_are_not_merged(spark, small, monkeypatch, module, job):
