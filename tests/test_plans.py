@@ -99,7 +99,7 @@ def test_region_totals_shuffle_rows_once(spark, small):
     plan = _plan(deliveries.region_weekly_totals(spark, small))
     # Rows shuffle once (on region, week and account); the other two
     # exchanges carry weekly partial sums and the master's names.
-    assert plan.count("REPARTITION_BY_COL") == 1
+    assert plan.count("REPARTITION_BY_NUM") == 1
     assert plan.count("Exchange hashpartitioning") == 3
 
 
