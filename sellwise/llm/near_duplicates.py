@@ -304,7 +304,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     )
     heads = rows.where("n_shingles > 0").join(classes.where("doc_id = head").select("doc_id", "n_shingles"), ["doc_id", "n_shingles"], "left_semi")
 
-    buckets = heads.select("doc_id", F.explode("bands").alias("bucket"))
+    # Most buckets hold one document. Without them, what follows is small.
+    every = heads.select("doc_id", F.explode("bands").alias("bucket"))
+    met = every.groupBy("bucket").count().where("count > 1").select("bucket")
+    buckets = stage(every.join(met, "bucket").select("doc_id", "bucket"), "buckets")
     near = _dealt(buckets, "bucket").join(heads.select("doc_id", "signature"), "doc_id")
     maybe = _in_cells(near, "bucket", ["signature"]).mapInArrow(_alike(percent), "a long, b long")
     clusters = stage(components(maybe).withColumnRenamed("node", "doc_id"), "clusters")

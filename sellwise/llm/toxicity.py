@@ -190,7 +190,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Weights:
     stems = _by_stem(signs)
     find = F.pandas_udf(lambda texts: pd.Series([signs_of(t or "", stems) for t in texts]), "array<string>")
     found = docs.select("doc_id", find("text").alias("signs"))
-    vote = F.udf(lambda names: sum({1 << _voter(n) for n in names}), "int")
+    vote = F.pandas_udf(lambda found: pd.Series([sum({1 << _voter(n) for n in names}) for names in found], dtype="int32"), "int")
     seen = found.groupBy("doc_id", "signs").agg(F.count("*").alias("n")).join(gold, "doc_id", "left")
     rows = stage(seen.withColumn("votes", vote("signs")).withColumn("toxic", F.coalesce("toxic", F.lit(-1))), "signs")
     # At most three rows for each combination of the few voters.

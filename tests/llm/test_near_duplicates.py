@@ -102,3 +102,13 @@ def test_odd_rows(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).count() == 0 and drop_near_duplicates(docs).count() == 0
+
+
+def test_buckets_of_one_document_go_no_further(spark, monkeypatch):
+    """Made-up words: two near copies among texts that share nothing."""
+    dealt, given = module._dealt, {}
+    monkeypatch.setattr(module, "_dealt", lambda members, group: given.setdefault(group, members) and dealt(members, group))
+    texts = [" ".join(f"w{k}x{n}" for n in range(60)) for k in range(8)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[3] + " more"])), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == {**{k: k for k in range(8)}, 8: 3}
+    assert {r.doc_id for r in given["bucket"].collect()} == {3, 8}

@@ -7,6 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from sellwise.llm import toxicity as module
 from sellwise.llm.toxicity import drop_toxic, fit, held_out, label_model, score
 
 
@@ -42,3 +43,17 @@ def test_label_model_weighs_voters():
     votes = np.stack([draw.random(4000) < np.where(truth, hit, false) for hit, false in rates], axis=1).astype(int)
     found = label_model(votes, np.ones(4000), np.full(4000, -1))
     assert np.mean((found > 0.5) == truth) > 0.95
+
+
+def test_votes_share_the_workers_of_the_signs(spark, monkeypatch):
+    """Functions that take single rows have Python workers of their own, which stay in memory."""
+    stage, plans = module.stage, {}
+
+    def planned(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return stage(df, label)
+
+    monkeypatch.setattr(module, "stage", planned)
+    rows = _documents()
+    fit(spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string"), spark.createDataFrame([r[::2] for r in rows], "doc_id long, toxic int"))
+    assert "ArrowEvalPython" in plans["signs"] and "BatchEvalPython" not in plans["signs"]
