sellout_monthly_merge: put rows in order instead of holding them in hash tables

Symptom: On large loads sellout_monthly_merge spilled to disk while it counted what each month changes, and the merge needed over a gigabyte in one task.
Evidence: Over 26 million rows, Spark's event log showed all 963 MB of spill in the step that gathered a set of months for each key, and 1,258 MB in the largest merge task, which held its rows in four hash tables.
Fix: Months are counted by comparing each row with the one before it in order of key and month. The merge sorts each partition once by week and key and reduces rows as they pass, which is also the order in which the table is written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1411 -> 1186 s, shuffle 2.45 -> 2.45 GB, spill 0.79 -> 0.00 GB, read 3.73 -> 3.73 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 252 -> 67 MB; at 6 GB of input CPU 6211 -> 5558 s, shuffle 14.72 -> 14.72 GB, spill 6.06 -> 0.00 GB, read 22.39 -> 22.39 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 1342 -> 268 MB; with hot keys, at 1 GB of input CPU 1355 -> 1050 s, shuffle 2.38 -> 2.38 GB, spill 0.74 -> 0.00 GB, read 3.70 -> 3.70 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 247 -> 67 MB.

@@ -109,8 +109,9 @@ def with_touched_weeks(spark: SparkSession, table: str, batch: DataFrame) -> Dat
 
 
 def _merged(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
-    """The new rows of the weeks that ``batch`` touches."""
-    return latest.latest_per_key(with_touched_weeks(spark, table, batch), KEY, ["loaded_at", "qty"])
+    """The new rows of the weeks that ``batch`` touches, each partition in order of weeks."""
+    by_week = ["yearweek", *[k for k in KEY if k != "yearweek"]]
+    return latest.latest_per_key(with_touched_weeks(spark, table, batch), by_week, ["loaded_at", "qty"], in_order=True)
 
 
 def sellout_upsert(spark: SparkSession, base: str) -> DataFrame:

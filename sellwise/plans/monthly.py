@@ -14,12 +14,12 @@ the merge. A load that stopped half-way goes on from that plan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellwise.operators import validation
 from sellwise.plans.deliveries import KEY, VALID_DELIVERIES_SQL, read_current, upsert
-from sellwise.session import fresh_path, path_exists
+from sellwise.session import fresh_path, path_exists, shuffle_partitions
 from sellwise.sources.tables import read_table
 
 LOG_SCHEMA = "month string, rows long, quarantined long, new_keys long, replaced_keys long, superseded_rows long"
@@ -38,14 +38,16 @@ def planned_changes(deliveries: DataFrame, current: DataFrame | None) -> DataFra
     """What each month of ``deliveries`` changes when they are merged in turn into
     ``current``: one row of the load log for each month.
 
-    Rows meet once, by natural key, which holds a handful of deliveries."""
-    valid = validation.valid_deliveries(deliveries).select(*KEY, "month")
-    # A key that the table holds already counts as delivered before any month.
-    before = [] if current is None else [current.select(*KEY, F.lit("").alias("month"))]
-    keyed = valid.unionByName(before[0]) if before else valid
-    months = keyed.repartition(*KEY).groupBy(*KEY).agg(F.min("month").alias("first"), F.collect_set("month").alias("months"))
-    delivered = months.select("first", F.explode("months").alias("month")).where("month <> ''")
-    keys = delivered.groupBy("month").agg(F.count(F.lit(1)).alias("keys"), F.count_if(F.col("month") == F.col("first")).alias("new_keys"))
+    Rows meet once, by natural key, and are put in order of their months there. Each
+    row then only looks at the one before it, so no set of months is gathered for a key."""
+    keyed = validation.valid_deliveries(deliveries).select(*KEY, "month")
+    if current is not None:
+        # A key that the table holds already counts as delivered before any month.
+        keyed = keyed.unionByName(current.select(*KEY, F.lit("").alias("month")))
+    met = keyed.repartition(shuffle_partitions(deliveries.sparkSession), *KEY)
+    earlier = F.lag("month").over(Window.partitionBy(*KEY).orderBy("month"))
+    delivered = met.select("month", earlier.alias("earlier")).where("month <> '' and (earlier is null or earlier <> month)")
+    keys = delivered.groupBy("month").agg(F.count(F.lit(1)).alias("keys"), F.count_if(F.col("earlier").isNull()).alias("new_keys"))
     rows = deliveries.groupBy("month").agg(
         F.count(F.lit(1)).alias("rows"), F.count(validation.rejection_reason()).alias("quarantined")
     )

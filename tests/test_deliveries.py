@@ -75,6 +75,12 @@ def test_merge_shuffles_rows_once(spark, scratch):
     assert plan.count("Exchange") == 1
 
 
+def test_merge_sorts_rows_once_and_holds_no_hash_tables(spark, scratch):
+    rows = _batch(spark, [("A01", "AC1", "P", "201601", "5", _at(0))])
+    plan = deliveries._merged(spark, scratch + "/sorted", rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [yearweek") == 1 and "HashAggregate" not in plan
+
+
 def test_upsert_rows_equal_distinct_valid_keys(spark, small):
     current = deliveries.sellout_upsert(spark, small)
     valid = validation.valid_deliveries(read_table(spark, small, "sellout"))
@@ -103,6 +109,8 @@ def test_pair_reduction_equals_struct_maximum(spark):
     df = spark.createDataFrame(rows, "k string, t timestamp, q double")
     slow = df.groupBy("k").agg(F.max(F.struct("t", "q")).alias("b")).select("k", "b.t", "b.q")
     want = sorted(map(tuple, slow.collect()), key=repr)
+    in_order = latest_per_key(df, ["k"], ["t", "q"], in_order=True)
+    assert sorted(map(tuple, in_order.collect()), key=repr) == want
     for partition_by in (None, ["k"]):
         fast = latest_per_key(df, ["k"], ["t", "q"], partition_by=partition_by)
         assert sorted(map(tuple, fast.collect()), key=repr) == want

@@ -73,6 +73,29 @@ def test_a_load_that_stopped_after_the_merge_logs_what_it_planned(spark, places,
     assert sorted(map(tuple, monthly.merge_months(whole, *places).collect())) == LOG
 
 
+def test_counts_with_a_table_and_without_a_delivery_time(spark):
+    # Made-up rows: a key that the table holds, one delivered again in later months, one
+    # that first came without a time, and a month with nothing valid.
+    held, new, timeless = (("A01", account, "P", "201601") for account in ("AC1", "AC2", "AC3"))
+    rows = [
+        (*held, "1", "2016-02"), (*held, "1", "2016-02"), (*held, "2", "2016-04"),
+        (*new, "5", "2016-04"), (*new, "5", "2016-02"), (*new, "5", "2016-02"),
+        (*timeless, "3", None), (*timeless, "3", "2016-02"),
+        ("A01", "AC2", "P", "2016", "5", "2016-03"),
+    ]
+    batch = spark.createDataFrame(rows, "regionid string, accountid string, product string, yearweek string, qty string, month string")
+    current = spark.createDataFrame([held], "regionid string, accountid string, product string, yearweek string")
+    assert {tuple(r) for r in monthly.planned_changes(batch, current).collect()} == {
+        (None, 1, 0, 0, 0, 1), ("2016-02", 5, 0, 2, 1, 2), ("2016-03", 1, 1, 0, 0, 0), ("2016-04", 2, 0, 0, 2, 0)
+    }
+
+
+def test_counts_gather_no_set_for_each_key(spark):
+    batch = spark.createDataFrame(ROWS, SCHEMA).withColumn("month", monthly.delivery_month())
+    plan = monthly.planned_changes(batch, None)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" not in plan and "REPARTITION_BY_NUM" in plan
+
+
 def test_months_are_utc_in_any_time_zone(spark):
     row = spark.createDataFrame([(_at(1, 31, 23),)], "loaded_at timestamp")
     zone = spark.conf.get("spark.sql.session.timeZone")
