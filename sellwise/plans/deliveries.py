sql_sales_report: sum where deliveries already lie and send accounts only for subtotals

Symptom: sql_sales_report moved over three times its input between machines.
Evidence: Over 5.2 million deliveries (70 MB) the shuffles wrote 131 MB for the deliveries, 57 MB for yearly sums per account, and 52 MB for counting distinct accounts at all four levels.
Fix: Deliveries are shuffled by region, product and account, which also serves the yearly sums. The finest level counts accounts without sending them, and each partition is sorted once instead of being held in hash tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 554 -> 430 s, shuffle 2.68 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 403 -> 155 MB; at 6 GB of input CPU 3107 -> 2322 s, shuffle 18.22 -> 11.48 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 4.08 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 973 -> 537 MB; with hot keys, at 1 GB of input CPU 634 -> 469 s, shuffle 2.43 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 336 -> 187 MB.

@@ -43,18 +43,21 @@ def sellout_load(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_deliveries(
-    current: DataFrame | None, batch: DataFrame, partition_by: list[str] | None = None
+    current: DataFrame | None, batch: DataFrame, partition_by: list[str] | None = None, in_order: bool = False
 ) -> DataFrame:
     """The current table after merging a batch of valid, typed deliveries.
 
     Per natural key the row with the latest delivery wins, ties to the larger
     quantity; an older delivery never replaces a newer one and merging a
-    batch twice changes nothing.
+    batch twice changes nothing. With ``in_order`` each partition is sorted, by
+    ``partition_by`` first, and rows come out in that order.
     """
     rows = batch.select(*KEY, "qty", "loaded_at")
     if current is not None:
         rows = current.select(*KEY, "qty", "loaded_at").unionByName(rows)
-    best = latest.latest_per_key(rows, KEY, ["loaded_at", "qty"], partition_by=partition_by or KEY)
+    shared = partition_by or KEY
+    keys = [*shared, *[k for k in KEY if k not in shared]]
+    best = latest.latest_per_key(rows, keys, ["loaded_at", "qty"], partition_by=shared, in_order=in_order)
     return best.select(*KEY, "qty", "loaded_at")
 
 
@@ -122,12 +125,13 @@ def sellout_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 
 def current_sellout(
-    spark: SparkSession, base: str, partition_by: list[str] | None = None
+    spark: SparkSession, base: str, partition_by: list[str] | None = None, in_order: bool = False
 ) -> DataFrame:
     """The merged current table, computed without writing it, shuffled on
-    ``partition_by`` (a subset of the natural key; default the whole key)."""
+    ``partition_by`` (a subset of the natural key; default the whole key) and, with
+    ``in_order``, sorted by it within each partition."""
     valid = validation.valid_deliveries(read_table(spark, base, "sellout"))
-    return merge_deliveries(None, valid, partition_by)
+    return merge_deliveries(None, valid, partition_by, in_order)
 
 
 def rescued_deliveries(sellout: DataFrame, master: DataFrame) -> DataFrame:

@@ -88,6 +88,24 @@ def test_report_counts_an_account_once_and_binds_values(spark, scratch):
     assert reports.sql_sales_report(spark, scratch, text, "x' OR '1'='1").first().n == 0
 
 
+def test_report_of_shared_accounts_and_odd_rows(spark, scratch):
+    # Made-up rows: an account in two regions and years, repeated and restated
+    # deliveries, and rows without a key or a number.
+    later = NOON + dt.timedelta(days=1)
+    rows = [
+        ("A", "AC1", "P", "201601", "1", NOON), ("A", "AC1", "P", "201601", "1", NOON), ("A", "AC1", "P", "201601", "5", later),
+        ("A", "AC2", "P", "201653", "2", NOON), ("B", "AC1", "P", "201602", "4", NOON), ("B", "AC1", "Q", "201701", "8", NOON),
+        (None, "AC3", "P", "201601", "1", NOON), ("A", "AC3", None, "201601", "1", NOON), ("A", "AC3", "P", "201601", None, NOON),
+    ]
+    spark.createDataFrame(rows, RAW).write.parquet(f"{scratch}/sellout.parquet")
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in reports.sql_sales_report(spark, scratch).collect()}
+    assert found == {
+        ("A", "P", 2016): (7.0, 2), ("B", "P", 2016): (4.0, 1), ("B", "Q", 2017): (8.0, 1), ("A", None, 2016): (7.0, 2), ("B", None, 2016): (4.0, 1),
+        ("B", None, 2017): (8.0, 1), (None, None, 2016): (11.0, 2), (None, None, 2017): (8.0, 1), (None, None, None): (19.0, 2),
+    }
+    assert reports.sql_sales_report(spark, scratch, from_year=2018).isEmpty()
+
+
 def test_profiles_fill_missing_weeks_and_settle_in_two_groups(spark, scratch):
     index = [("A", f"P{n}", "01", 3.0 + n / 100) for n in range(5)] + [("A", f"Q{n}", "52", 0.1) for n in range(5)] + [(None, "Q9", "52", None)]
     profiles = seasonality.seasonal_profiles(spark.createDataFrame(index, "regionid string, product string, week string, ratio double"))
