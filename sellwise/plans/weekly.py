four_week_average: shuffle deliveries once, by series and week

Symptom: four_week_average moved almost four times its input between machines.
Evidence: Over 5.2 million deliveries (70 MB) the shuffles wrote 152 MB for the deliveries, 59 MB for partial sums over accounts and 54 MB for the weekly series.
Fix: Deliveries are shuffled by region, product and week, which serves both the latest delivery of each account and the weekly sum. Weeks are numbered after the last shuffle, and each partition is sorted once instead of being held in hash tables.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 731 -> 632 s, shuffle 2.43 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 201 -> 111 MB; at 6 GB of input CPU 2894 -> 2485 s, shuffle 12.95 -> 8.99 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 4.08 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 1141 -> 338 MB; with hot keys, at 1 GB of input CPU 672 -> 600 s, shuffle 2.28 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 201 -> 111 MB.

@@ -27,7 +27,8 @@ def with_recent_mean(weekly: DataFrame, weeks: int = 4) -> DataFrame:
     before it, and ``weeks``, how many of those have a row. Missing weeks are
     skipped; without any the mean is null."""
     before = Window.partitionBy("regionid", "product").orderBy("number").rangeBetween(-weeks, -1)
-    numbered = weekly.withColumn("number", week_number("yearweek"))
+    # Numbered after the shuffle that the window needs anyway, so the number is not sent.
+    numbered = weekly.repartition("regionid", "product").withColumn("number", week_number("yearweek"))
     return numbered.select(
         *weekly.columns, F.avg("qty").over(before).alias("average4week"), F.count(F.lit(1)).over(before).cast("int").alias("weeks")
     )
@@ -35,8 +36,12 @@ def with_recent_mean(weekly: DataFrame, weeks: int = 4) -> DataFrame:
 
 def four_week_average(spark: SparkSession, base: str) -> DataFrame:
     """Each series' weekly sell-out with the mean of its last four weeks, the
-    average that the forecast layout carries."""
-    rows = current_sellout(spark, base).where(week_number("yearweek").isNotNull())
+    average that the forecast layout carries.
+
+    Deliveries are shuffled once, by series and week, which serves both the latest
+    delivery of each account and the sum over accounts. A whole series is never in
+    one place before it is down to a row for each week."""
+    rows = current_sellout(spark, base, list(SERIES_WEEK), in_order=True).where(week_number("yearweek").isNotNull())
     return with_recent_mean(rows.groupBy(*SERIES_WEEK).agg(F.sum("qty").alias("qty")))
 
 

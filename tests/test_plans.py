@@ -3,7 +3,7 @@ measured lookups, no row expansion, pruned scans and pushed filters."""
 
 from __future__ import annotations
 
-from sellwise.plans import deliveries, promotions, reports, sellout, volume
+from sellwise.plans import deliveries, promotions, reports, sellout, volume, weekly
 
 
 def _plan(df) -> str:
@@ -43,6 +43,11 @@ def test_current_table_reduces_with_hash_aggregation(spark, small):
     assert "max_by(" in plan and plan.count("Exchange hashpartitioning") == 1
 
 
+def test_four_week_average_shuffles_deliveries_once_and_weeks_once(spark, small):
+    plan = _plan(weekly.four_week_average(spark, small))
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_sales_report_shuffles_deliveries_once_and_only_sums_after(spark, small):
     plan = _plan(reports.sql_sales_report(spark, small))
     assert plan.count("Exchange hashpartitioning") == 3 and "distinct" not in plan

@@ -30,6 +30,20 @@ def test_recent_mean_skips_missing_weeks(spark):
     }
 
 
+def test_average_of_restated_and_odd_deliveries(spark, scratch):
+    # Made-up rows: two accounts, repeated and restated deliveries, a week that does not
+    # exist, and rows without a key or a number.
+    later = NOON + dt.timedelta(days=1)
+    rows = [
+        ("A", "AC1", "P", "201601", "1", NOON), ("A", "AC1", "P", "201601", "1", NOON), ("A", "AC1", "P", "201601", "5", later),
+        ("A", "AC2", "P", "201601", "2", NOON), ("A", "AC2", "P", "201603", "4", NOON), ("A", "AC2", "P", "201653", "9", NOON),
+        (None, "AC1", "P", "201602", "1", NOON), ("A", "AC1", "P", "201602", "N/A", NOON),
+    ]
+    spark.createDataFrame(rows, RAW).write.parquet(f"{scratch}/sellout.parquet")
+    found = weekly.four_week_average(spark, scratch).collect()
+    assert sorted(map(tuple, found)) == [("A", "P", "201601", 7.0, None, 0), ("A", "P", "201603", 4.0, 7.0, 1)]
+
+
 def test_later_weeks_never_change_a_forecast(spark):
     schema = "regionid string, product string, yearweek string, actual double"
     rows = [("A", "P", "201501", 50.0), ("A", "P", "201601", 100.0), ("A", "P", "201602", 300.0), ("A", "P", "201701", 9.0), ("A", "P", "201703", 9.0), ("B", "P", "201701", 1.0)]
